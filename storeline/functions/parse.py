@@ -18,8 +18,8 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
 # Optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Surrounding ASCII white space (space, tab, line feed, carriage return, form feed, vertical tab).
-_EDGE_SPACE = r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$"
+# ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
+ASCII_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _strip_ascii_space(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(ASCII_SPACE))
 
 
 def parse_iso_date(c: Column | str) -> Column:

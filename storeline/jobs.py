@@ -289,3 +289,14 @@ def rejected_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return audits.orders_without_lines(m.silver_orders, m.silver_order_lines)
+
+
+# schemas ------------------------------------------------------------------------
+def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.sources.schema import infer_types as _infer
+    return _infer(_model(spark, data_dir).landed)
+
+
+def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.sources.schema import schema_drift
+    return schema_drift(read_landing_files(spark, data_dir))

@@ -1,17 +1,17 @@
 """Deduplication.
 
 ``first_arrival`` keeps, per key, the row that came first in a given order.
-It is an aggregation of ``min(struct(order..., row...))`` rather than a
-window: the aggregate combines map-side, so a key holding a large share of
-the rows is reduced in every input partition before the shuffle and never
-gathers in one task.
+It is ``row_number() = 1`` over a window partitioned by the key, which Spark
+plans with a partial ``WindowGroupLimit`` before the shuffle: every input
+partition keeps only its best row per key, so a key holding a large share
+of the rows is reduced map-side and never gathers in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("source_modified_at", "source_file", "source_row")
@@ -19,17 +19,14 @@ ARRIVAL_ORDER = ("source_modified_at", "source_file", "source_row")
 
 def first_arrival(df: DataFrame, keys: Sequence[str],
                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """One row per key: the first by ``order`` (ties broken by the remaining columns).
+    """One row per key: the first by ``order``. NULL keys form one group.
 
-    NULL keys form one group, as in SQL grouping. Output columns keep the input order.
+    Rows tied on the whole order are exact copies in the landed data, so the
+    choice among them does not change the result.
     """
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]) \
-        .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_arrival_rank", F.row_number().over(w)) \
+        .where(F.col("_arrival_rank") == 1).drop("_arrival_rank")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -87,10 +87,16 @@ def output_columns(entity: str) -> list[str]:
 
 
 def deduplicated(bronze: DataFrame, entity: str) -> DataFrame:
-    """Typed rows, first arrival per key, before the rules."""
-    key = ENTITIES[entity].key
-    return first_arrival(typed_rows(bronze, entity), [key], ARRIVAL_ORDER) \
-        .select(*output_columns(entity))
+    """Typed rows, first arrival per key, before the rules.
+
+    Typing is a row-wise function that does not touch the key or the arrival
+    order, so the first arrival is chosen on the landed text and only the
+    surviving rows are typed, after the shuffle, in parallel.
+    """
+    e = ENTITIES[entity]
+    rows = bronze.select(*e.column_names, "ingested_at", *ARRIVAL_ORDER)
+    first = first_arrival(rows, [e.key], ARRIVAL_ORDER)
+    return typed_rows(first, entity).select(*output_columns(entity))
 
 
 def silver_rows(bronze: DataFrame, entity: str, observation: Observation | None = None) -> DataFrame:
