@@ -300,3 +300,20 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from storeline.sources.schema import schema_drift
     return schema_drift(read_landing_files(spark, data_dir))
+
+
+# learning -------------------------------------------------------------------------
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.plans import learning
+    return learning.customer_clusters(_model(spark, data_dir).fact_sales)
+
+
+def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.plans import learning
+    m = _model(spark, data_dir)
+    return learning.segment_classifier(m.fact_sales, m.dim_customer, m.dim_product)
+
+
+def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.plans import learning
+    return learning.daily_sales_forecast(_model(spark, data_dir).fact_sales)
