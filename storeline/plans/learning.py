@@ -134,20 +134,28 @@ def segment_classifier(fact: DataFrame, dim_customer: DataFrame, dim_product: Da
 
 
 def daily_series(fact: DataFrame) -> DataFrame:
-    """Gap-free daily sales per channel and in total: series, channel, date, t, sales."""
+    """Gap-free daily sales per channel and in total: sid, series, channel, date, t, sales.
+
+    ``sid`` numbers the series so later joins never compare a NULL channel.
+    """
     by_channel = fact.groupBy("channel", "order_date").agg(F.sum("net_amount").alias("sales")) \
         .select(F.lit("channel").alias("series"), "channel", "order_date", "sales")
     total = fact.groupBy("order_date").agg(F.sum("net_amount").alias("sales")) \
         .select(F.lit("total").alias("series"), F.lit(None).cast("string").alias("channel"),
                 "order_date", "sales")
     daily = by_channel.unionByName(total)
+    # One row per series (channels are few): number them once.
+    series = daily.select("series", "channel").distinct() \
+        .withColumn("sid", F.row_number().over(Window.orderBy("series", "channel")))
+    daily = daily.join(F.broadcast(series), (daily["series"] == series["series"]) &
+                       daily["channel"].eqNullSafe(series["channel"])) \
+        .select("sid", "order_date", "sales")
     span = fact.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-    series = daily.select("series", "channel").distinct()
-    # One row per (series, calendar day): calendar bounded by the date span.
+    # One row per (series, calendar day): the calendar is bounded by the date span.
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("order_date"), "lo")
     grid = series.join(F.broadcast(days), how="inner", on=F.lit(True))
-    return grid.join(daily, ["series", "channel", "order_date"], "left") \
-        .select("series", "channel", "order_date",
+    return grid.join(daily, ["sid", "order_date"], "left") \
+        .select("sid", "series", "channel", "order_date",
                 F.datediff("order_date", "lo").alias("t"),
                 F.coalesce(F.col("sales").cast("double"), F.lit(0.0)).alias("sales"))
 
@@ -163,24 +171,24 @@ def daily_sales_forecast(fact: DataFrame, horizon: int = 28, history_days: int =
     """
     hist = daily_series(fact)
     last = hist.agg(F.max("t").alias("t_last"))
-    hist = hist.join(F.broadcast(last), how="inner", on=F.col("t") > F.col("t_last") - history_days)
-    key = ["series", "channel"]
-    hist = hist.withColumn("dow", F.dayofweek("order_date"))
-    level = hist.groupBy(*key).agg(F.avg("sales").alias("_mean"))
-    factors = hist.groupBy(*key, "dow").agg(F.avg("sales").alias("_dow_mean")) \
-        .join(level, key, "left") \
-        .select(*key, "dow", F.coalesce(F.try_divide("_dow_mean", "_mean"), F.lit(1.0)).alias("factor"))
-    adj = hist.join(factors, key + ["dow"], "left") \
+    hist = hist.join(F.broadcast(last), how="inner", on=F.col("t") > F.col("t_last") - history_days) \
+        .drop("t_last").withColumn("dow", F.dayofweek("order_date"))
+    names = hist.select("sid", "series", "channel").distinct()
+    level = hist.groupBy("sid").agg(F.avg("sales").alias("_mean"))
+    factors = hist.groupBy("sid", "dow").agg(F.avg("sales").alias("_dow_mean")) \
+        .join(level, "sid") \
+        .select("sid", "dow", F.coalesce(F.try_divide("_dow_mean", "_mean"), F.lit(1.0)).alias("factor"))
+    adj = hist.join(factors, ["sid", "dow"], "left") \
         .withColumn("y", F.coalesce(F.try_divide("sales", "factor"), F.col("sales")))
-    fit = adj.groupBy(*key).agg(
+    fit = adj.groupBy("sid").agg(
         F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("intercept"),
         F.max("t").alias("t_last"), F.max("order_date").alias("last_date"))
-    steps = fit.select(*key, "slope", "intercept", "t_last", "last_date",
+    steps = fit.select("sid", "slope", "intercept", "t_last", "last_date",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     ahead = steps.withColumn("forecast_date", F.date_add("last_date", F.col("h"))) \
         .withColumn("dow", F.dayofweek("forecast_date")) \
-        .join(factors, key + ["dow"], "left")
+        .join(factors, ["sid", "dow"], "left").join(names, "sid")
     value = (F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("h"))) * \
         F.coalesce(F.col("factor"), F.lit(1.0))
     return ahead.select("series", "channel", "forecast_date",
