@@ -117,11 +117,22 @@ class Storage:
 
 
 def register_table(spark: SparkSession, database: str, name: str, location: str,
-                   properties: dict[str, str], comment: str) -> None:
-    """Create or repoint an external Parquet table in the session catalog."""
+                   properties: dict[str, str], comment: str, batch_id: int | None = None) -> None:
+    """Create or repoint an external Parquet table in the session catalog.
+
+    For an appended table (``batch_id`` given) the table is partitioned by
+    the update's ``batch`` and the update's partition is added.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
     qualified = f"`{database}`.`{name}`"
+    if batch_id is not None:
+        if not spark.catalog.tableExists(name, database):
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' "
+                      f"COMMENT '{comment}' TBLPROPERTIES ({props})")
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch = {batch_id}) "
+                  f"LOCATION '{location}/batch={batch_id:010d}'")
+        return
     if spark.catalog.tableExists(name, database):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")

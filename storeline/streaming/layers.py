@@ -51,7 +51,7 @@ def start_bronze(spark: SparkSession, storage: Storage, landing_root: str, entit
         if database:
             register_table(spark, database, entity.name, storage.table("bronze", entity.name),
                            {"quality": "bronze", "source_format": entity.file_format},
-                           f"Raw {entity.name} as landed, with lineage")
+                           f"Raw {entity.name} as landed, with lineage", batch_id)
 
     return stream.writeStream.foreachBatch(write) \
         .option("checkpointLocation", storage.checkpoint(f"bronze_{entity.name}")) \
@@ -124,7 +124,8 @@ def silver_batch(spark: SparkSession, storage: Storage, entity: Entity, batch: D
         typed.unpersist()
     if database:
         register_table(spark, database, entity.name, storage.table("silver", entity.name),
-                       {"quality": "silver"}, f"Typed, cleaned {entity.name}, one row per key")
+                       {"quality": "silver"}, f"Typed, cleaned {entity.name}, one row per key",
+                       batch_id)
 
 
 def start_silver(spark: SparkSession, storage: Storage, entity: Entity,

@@ -67,9 +67,9 @@ def updated(spark, tmp_path_factory):
     base = tmp_path_factory.mktemp("stream")
     landing, store = str(base / "in"), str(base / "store")
     _land(landing, lambda t: t < T3)
-    first = incremental_update(spark, landing, store).collect()
+    first = incremental_update(spark, landing, store, database_prefix="stream_test_").collect()
     _land(landing, lambda t: t >= T3)
-    second = incremental_update(spark, landing, store).collect()
+    second = incremental_update(spark, landing, store, database_prefix="stream_test_").collect()
     return landing, store, first, second
 
 
@@ -109,3 +109,12 @@ def test_reupload_is_ignored_and_idle_update_changes_nothing(spark, updated):
     third = incremental_update(spark, landing, store).collect()
     assert storage.read_appended("bronze", "customers").count() == before
     assert sorted(tuple(r) for r in third) == sorted(tuple(r) for r in second)
+
+
+def test_tables_are_registered_with_properties(spark, updated):
+    _, store, _, second = updated
+    assert spark.table("stream_test_gold.fact_sales").count() == len(second)
+    silver = Storage.current(spark, store).read_appended("silver", "orders")
+    assert spark.table("stream_test_silver.orders").count() == silver.count()
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES stream_test_bronze.customers").collect()}
+    assert props["quality"] == "bronze" and props["source_format"] == "csv"
