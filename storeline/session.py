@@ -40,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     there, so that both survive the loss of an executor. There is no fallback
     to a machine-local folder: the setting must name shared storage.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return value.rstrip("/")
@@ -48,11 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_shared_dir(spark: SparkSession, default: str) -> str:
     """Use ``spark.checkpoint.dir`` if set, else set it to ``default``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        spark.conf.set("spark.checkpoint.dir", default)
         spark.sparkContext.setCheckpointDir(default)
-        value = default
+        try:
+            spark.conf.set("spark.checkpoint.dir", default)
+        except Exception:  # a core setting may be read-only at runtime; the context keeps it
+            pass
+        value = spark.sparkContext.getCheckpointDir() or default
     return value.rstrip("/")
 
 
