@@ -11,7 +11,16 @@ from pyspark.sql import SparkSession
 # Settings every job assumes. Adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes; UTC keeps lineage timestamps and
 # date arithmetic independent of the machine's zone.
+#
+# Broadcasts are decided only on measured sizes: the planner's estimate
+# (from compressed file sizes, before filters and aggregations) is switched
+# off, and adaptive execution broadcasts a join side only when the shuffle
+# statistics it measured at runtime are under 10 MB. Sides with a proven
+# bound (top-n results, the calendar, one-row aggregates) carry an explicit
+# broadcast hint instead.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
