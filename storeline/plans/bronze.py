@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.operators.joins import broadcast_if_small
 from storeline.plans.entities import Entity, LINEAGE
 
 
 def first_versions(landed: DataFrame) -> DataFrame:
     """Rows of the earliest version of every path (repeats still included).
 
-    The per-path minimum is a small aggregate (one row per path); the semi
-    join against it is planned as a broadcast by adaptive execution when its
-    measured size allows, so the large side is never shuffled by path, and a
-    path holding a large share of the rows does not gather in one task.
+    The per-path minimum is a small aggregate (one row per path); once its
+    size is checked it is broadcast, so the large side is never shuffled by
+    path and a path holding a large share of the rows does not gather in one
+    task. Beyond the budget it is a shuffle join.
     """
     earliest = landed.groupBy("source_file").agg(
         F.min("source_modified_at").alias("source_modified_at"))
-    return landed.join(earliest, ["source_file", "source_modified_at"], "left_semi")
+    return landed.join(broadcast_if_small(earliest), ["source_file", "source_modified_at"], "left_semi")
 
 
 def bronze_rows(landed: DataFrame, entity: Entity, ingested_at=None) -> DataFrame:

@@ -78,7 +78,8 @@ def fact_sales_joined(silver_order_lines: DataFrame, silver_orders: DataFrame,
 
     The dimension joins only test membership, so they are semi joins on the
     dimension keys: the dimension side is one key column, which adaptive
-    execution broadcasts when its measured size is small and otherwise joins
+    execution broadcasts when its measured size is small (a skewed key such
+    as the guest-checkout customer then costs nothing) and otherwise joins
     with a skew-aware sort-merge join. The date dimension is bounded by the
     number of calendar days and is always broadcast.
     """

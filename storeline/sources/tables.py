@@ -127,13 +127,13 @@ def register_table(spark: SparkSession, database: str, name: str, location: str,
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
     qualified = f"`{database}`.`{name}`"
     if batch_id is not None:
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' "
                       f"COMMENT '{comment}' TBLPROPERTIES ({props})")
         spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch = {batch_id}) "
                   f"LOCATION '{location}/batch={batch_id:010d}'")
         return
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
