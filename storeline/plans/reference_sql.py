@@ -383,6 +383,78 @@ SELECT entity, source_file, CAST(source_modified_at AS TIMESTAMP) AS source_modi
   source_modified_at > min(source_modified_at) OVER (PARTITION BY entity, source_file) AS ignored
 FROM v"""
 
+# The 26 rules in DuckDB's dialect: (dataset, rule, severity, predicate, rows it sees).
+_RULE_CHECKS = (
+    ("silver_customers", "customer_id_no_nulo", "fail", "customer_id IS NOT NULL", "dedup_customers"),
+    ("silver_customers", "segmento_permitido", "drop", "segment IN ('Retail', 'Premium')", "dedup_customers"),
+    ("silver_customers", "email_formato_valido", "warn",
+     "regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}')", "dedup_customers"),
+    ("silver_products", "product_id_no_nulo", "fail", "product_id IS NOT NULL", "dedup_products"),
+    ("silver_products", "precio_unitario_positivo", "drop", "unit_price > 0", "dedup_products"),
+    ("silver_products", "stock_no_negativo", "warn", "stock >= 0", "dedup_products"),
+    ("silver_orders", "order_id_no_nulo", "fail", "order_id IS NOT NULL", "dedup_orders"),
+    ("silver_orders", "estado_pedido_permitido", "drop",
+     "status IN ('completado', 'en_proceso', 'cancelado')", "dedup_orders"),
+    ("silver_orders", "total_pedido_no_negativo", "warn", "order_total >= 0", "dedup_orders"),
+    ("silver_order_lines", "order_item_id_no_nulo", "fail", "order_item_id IS NOT NULL", "dedup_lines"),
+    ("silver_order_lines", "cantidad_positiva", "drop", "quantity > 0", "dedup_lines"),
+    ("silver_order_lines", "order_id_no_nulo", "drop", "order_id IS NOT NULL", "dedup_lines"),
+    ("silver_order_lines", "product_id_no_nulo", "drop", "product_id IS NOT NULL", "dedup_lines"),
+    ("silver_order_lines", "descuento_en_rango", "warn", "discount BETWEEN 0 AND 1", "dedup_lines"),
+    ("dim_customer", "customer_key_no_nulo", "fail", "customer_key IS NOT NULL", "dim_customer"),
+    ("dim_customer", "segmento_dimension_valido", "warn", "segment IN ('Retail', 'Premium')", "dim_customer"),
+    ("dim_product", "product_key_no_nulo", "fail", "product_key IS NOT NULL", "dim_product"),
+    ("dim_product", "precio_lista_positivo", "warn", "list_price > 0", "dim_product"),
+    ("dim_date", "date_key_no_nulo", "fail", "date_key IS NOT NULL", "dim_date"),
+    ("dim_date", "anio_valido", "warn", "year >= 2020", "dim_date"),
+    ("fact_sales", "llaves_dimensionales_presentes", "fail",
+     "customer_key IS NOT NULL AND product_key IS NOT NULL AND date_key IS NOT NULL", "fact_joined"),
+    ("fact_sales", "cantidad_fact_positiva", "drop", "quantity > 0", "fact_joined"),
+    ("fact_sales", "precio_fact_positivo", "drop", "unit_price > 0", "fact_joined"),
+    ("fact_sales", "descuento_fact_en_rango", "drop", "discount >= 0 AND discount <= 1", "fact_joined"),
+    ("fact_sales", "monto_total_no_negativo", "drop", "net_amount >= 0", "fact_joined"),
+    ("fact_sales", "total_cabecera_no_negativo", "warn", "order_total >= 0", "fact_joined"),
+)
+
+EXPECT_METRICS_SQL = _over_star("\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, '{r}' AS rule, '{sev}' AS severity, "
+    f"count(*) FILTER (WHERE coalesce({p}, false)) AS passed, "
+    f"count(*) FILTER (WHERE NOT coalesce({p}, false)) AS failed FROM {t}"
+    for d, r, sev, p, t in _RULE_CHECKS))
+
+# Typing rules of the eight typed source columns, over bronze rows.
+_TYPED_CHECKS = (
+    ("customers", "signup_date", "bronze_customers",
+     "CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(signup_date AS DATE) END"),
+    ("products", "unit_price", "bronze_products",
+     "CASE WHEN regexp_full_match(trim(unit_price, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+([.][0-9]+)?') "
+     "THEN try_cast(trim(unit_price, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(18,2)) END"),
+    ("products", "stock", "bronze_products",
+     "CASE WHEN regexp_full_match(trim(stock, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') "
+     "THEN try_cast(trim(stock, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END"),
+    ("orders", "order_date", "bronze_orders",
+     "CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(order_date AS DATE) END"),
+    ("orders", "order_total", "bronze_orders",
+     "CASE WHEN regexp_full_match(trim(order_total, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+([.][0-9]+)?') "
+     "THEN try_cast(trim(order_total, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(18,2)) END"),
+    ("order_lines", "quantity", "bronze_order_lines",
+     "CASE WHEN regexp_full_match(trim(quantity, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') "
+     "THEN try_cast(trim(quantity, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END"),
+    ("order_lines", "unit_price", "bronze_order_lines",
+     "CASE WHEN regexp_full_match(trim(unit_price, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+([.][0-9]+)?') "
+     "THEN try_cast(trim(unit_price, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(18,2)) END"),
+    ("order_lines", "discount", "bronze_order_lines",
+     "CASE WHEN regexp_full_match(trim(discount, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+([.][0-9]+)?') "
+     "THEN try_cast(trim(discount, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(9,4)) END"),
+)
+
+UNPARSEABLE_VALUES_SQL = _over_star("\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, '{c}' AS column_name, count({c}) AS non_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({typed}) IS NULL) AS failed, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND ({typed}) IS NULL) AS failed_distinct "
+    f"FROM {t}"
+    for e, c, t, typed in _TYPED_CHECKS))
+
 # Name of each batch job -> its reference SQL.
 REFERENCE_SQL = {
     "dim_customer": DIM_CUSTOMER_SQL,
@@ -431,4 +503,6 @@ REFERENCE_SQL = {
     "audit_late_arrivals": AUDIT_LATE_ARRIVALS_SQL,
     "audit_late_orders": AUDIT_LATE_ORDERS_SQL,
     "audit_row_counts": AUDIT_ROW_COUNTS_SQL,
+    "expect_metrics": EXPECT_METRICS_SQL,
+    "unparseable_values": UNPARSEABLE_VALUES_SQL,
 }
