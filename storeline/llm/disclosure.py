@@ -112,24 +112,32 @@ def protected_entities(documents: DataFrame) -> DataFrame:
 def disclosing_words(documents: DataFrame, entities: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
     """``word, ratio`` for the words that disclose an entity, with the documents that hold them (``doc_id``)."""
     near = (entities.where(F.size("entities") > 0)
-            .select(F.explode(F.arrays_zip("entities", "contexts")).alias("found"))
-            .select(F.lower("found.entities.value").alias("entity"), F.col("found.contexts").alias("context")).distinct())
-    known = near.groupBy("entity").agg(F.count("*").alias("entity_contexts"))
-    pairs = (near.select("entity", F.explode(F.array_distinct(_words(F.col("context")))).alias("word"))
+            .select("doc_id", F.explode(F.arrays_zip("entities", "contexts")).alias("found"))
+            .select("doc_id", F.lower("found.entities.value").alias("entity"), F.col("found.contexts").alias("context")))
+    near_words = near.select("doc_id", "entity", "context", F.explode(F.array_distinct(_words(F.col("context")))).alias("word"))
+    known = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_contexts"))
+    pairs = (near_words.select("entity", "context", "word").distinct()
              .groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts))
-    pairs = written(pairs.join(known, "entity"), "entity-words")
+    # A word is in at least as many texts as it is near entities in. That alone rules out common
+    # words, whose texts then needn't be listed.
+    least_texts = near_words.select("doc_id", "word").distinct().groupBy("word").agg(F.count("*").alias("word_texts"))
+    total = written(documents.agg(F.count("*").alias("texts")), "text-count")
+    pairs = pairs.join(known, "entity").join(F.broadcast(total))
+    pairs = written(pairs.join(least_texts, "word").where(_ratio() > threshold).drop("word_texts"), "entity-words")
     words = pairs.select("word").distinct()
     holders = written(documents.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
                       .join(words, "word", "left_semi"), "word-holders")
-    total = documents.agg(F.count("*").alias("texts"))
     spread = holders.groupBy("word").agg(F.count("*").alias("word_texts"))
-    # log p(entity | word) against the information content of the entity, -log p(entity).
+    telling = (pairs.join(spread, "word").groupBy("word").agg(F.max(_ratio()).alias("ratio"))
+               .where(F.col("ratio") > threshold))
+    return holders.join(telling, "word")
+
+
+def _ratio() -> Column:
+    """log p(entity | word) against the information content of the entity, -log p(entity)."""
     given = F.log(F.least(F.col("together") / F.col("word_texts"), F.lit(1.0)))
     content = F.log(F.col("texts") / F.col("entity_contexts"))
-    ratio = F.when(F.col("texts") > F.col("entity_contexts"), 1 + given / content).otherwise(0.0)
-    telling = (pairs.join(spread, "word").join(F.broadcast(total)).withColumn("ratio", ratio)
-               .groupBy("word").agg(F.max("ratio").alias("ratio")).where(F.col("ratio") > threshold))
-    return holders.join(telling, "word")
+    return F.when(F.col("texts") > F.col("entity_contexts"), 1 + given / content).otherwise(0.0)
 
 
 def _words(text: Column) -> Column:
