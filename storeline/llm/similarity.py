@@ -77,8 +77,9 @@ def facet_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     size, keys = len(elements), []
     size_class = math.floor(math.log(size * (1 + 1e-12)) / math.log(100 / percent)) if size else 0
     for level in (size_class - 1, size_class):
-        largest = math.ceil((100 / percent) ** (level + 2))
-        facets = 2 * largest * (100 - percent) // (100 + percent) + 1
+        # The smaller set is in class ``level``, the other one at most 100 / percent as large.
+        both = math.ceil((100 / percent) ** (level + 1) * (1 + 100 / percent))
+        facets = both * (100 - percent) // (100 + percent) + 1
         if facets < 2 or size == 0:
             continue
         facet = ((elements >> np.uint64(32)) * np.uint64(facets)) >> np.uint64(32)
@@ -100,25 +101,34 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _profiler(width: int, percent: int) -> Callable:
+def _profiler(width: int) -> Callable:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_id(s) for s in sets], pa.int64()), _lists([facet_keys(s, percent) for s in sets])],
-                ["doc_id", "n_shingles", "member", "facets"])
+                 pa.array([_set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "member"])
     return profile
 
 
-def _set_reader(width: int) -> Callable:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _facet_lister(width: int, percent: int) -> Callable:
+    def facets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("member"), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
-                ["member", "size", "difference"])
-    return read
+            keys = [facet_keys(s, percent) for s in sets]
+            members = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(np.concatenate(keys).view(np.int64))],
+                                             ["member", "facet"])
+    return facets
+
+
+def _read_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by its shingles, as the difference from an empty set."""
+    for batch in text_slices(batches):
+        sets = shingle_sets(batch.column("text"), width)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("region"), batch.column("member"), batch.column("size"), _lists(sets)],
+            ["region", "member", "size", "difference"])
 
 
 def close_pairs(sizes: np.ndarray, differences: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -165,7 +175,8 @@ def close_pairs(sizes: np.ndarray, differences: list[np.ndarray], percent: int)
     return links
 
 
-def _region_joiner(percent: int) -> Callable:
+def _region_joiner(percent: int, width: int | None = None) -> Callable:
+    """Joins whole regions; with ``width``, rows hold texts instead of differences."""
     def links_of(rows: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
         rows = list({member: (member, size, difference) for member, size, difference in rows}.values())
         if len(rows) < 2:
@@ -176,7 +187,7 @@ def _region_joiner(percent: int) -> Callable:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by region; a region may span batches."""
         region, rows = None, []
-        for batch in batches:
+        for batch in _read_sets(batches, width) if width else batches:
             found = []
             lists = batch.column("difference")
             ends = lists.offsets.to_numpy()
@@ -215,24 +226,22 @@ def split_regions(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     return links, parts.select(F.xxhash64("region", "element").alias("region"), "member", "size", "difference")
 
 
-def linked_members(regions: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between the members of all regions."""
-    links, level = None, regions
-    while True:
+def links_in_large_regions(level: DataFrame, percent: int) -> DataFrame | None:
+    """Links ``a, b`` between the members of regions too large for a task."""
+    links = None
+    while not level.isEmpty():
+        to_pivots, level = split_regions(level, percent)
+        links = to_pivots if links is None else links.unionByName(to_pivots)
         level = written(level, "regions")
         weights = level.groupBy("region").agg(
             F.sum(F.size("difference").cast("long") + 1).alias("elements"), F.count("*").alias("members"))
         weights = written(weights.where("members > 1").withColumn("large", F.col("elements") > REGION_ELEMENTS),
                           "region-weights")
         small = level.join(weights.where("not large").select("region"), "region")
-        found = (small.repartition("region").sortWithinPartitions("region")
-                 .mapInArrow(_region_joiner(percent), "a long, b long"))
-        links = found if links is None else links.unionByName(found)
-        large = weights.where("large").select("region")
-        if large.isEmpty():
-            return links
-        to_pivots, level = split_regions(level.join(large, "region"), percent)
-        links = links.unionByName(to_pivots)
+        links = links.unionByName(small.repartition("region").sortWithinPartitions("region")
+                                  .mapInArrow(_region_joiner(percent), "a long, b long"))
+        level = level.join(weights.where("large").select("region"), "region")
+    return links
 
 
 def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
@@ -242,18 +251,26 @@ def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> Da
     of at least ``percent`` / 100.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = written(texts.mapInArrow(_profiler(width, percent),
-                                        "doc_id long, n_shingles long, member long, facets array<long>"), "profiles")
-    facets = profiles.select("member", F.explode("facets").alias("facet")).repartition("facet")
+    profiles = written(texts.mapInArrow(_profiler(width), "doc_id long, n_shingles long, member long"), "profiles")
+    # Texts are read again here and below: they take less room than their shingles and facets.
+    facets = texts.mapInArrow(_facet_lister(width, percent), "member long, facet long").repartition("facet")
     shared = (facets.groupBy("facet").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
               .where("pivot <> last").select("facet", "pivot"))
     regions = written(facets.join(shared.hint("shuffle_hash"), "facet")
                       .select(F.col("pivot").alias("region"), "member").distinct(), "region-members")
-    chosen = (profiles.join(regions.select("member").distinct(), "member")
-              .groupBy("member").agg(F.min("doc_id").alias("doc_id")))
-    sets = (texts.join(chosen, "doc_id").select("member", "text")
-            .mapInArrow(_set_reader(width), "member long, size long, difference array<long>"))
-    links = linked_members(regions.join(sets, "member").select("region", "member", "size", "difference"), percent)
+    examples = profiles.groupBy("member").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    regions = written(regions.join(examples, "member"), "region-members")
+    weights = regions.groupBy("region").agg((F.sum("size") > REGION_ELEMENTS).alias("large"))
+    placed = written(regions.join(weights, "region"), "placed-members")
+    members = texts.join(placed, "doc_id").select("region", "member", "size", "text", "large")
+    links = (members.where("not large").drop("large").repartition("region").sortWithinPartitions("region")
+             .mapInArrow(_region_joiner(percent, width), "a long, b long"))
+    large = placed.where("large")
+    if not large.isEmpty():
+        sets = written(members.where("large").drop("large").mapInArrow(
+            lambda batches: _read_sets(batches, width),
+            "region long, member long, size long, difference array<long>"), "large-regions")
+        links = links.unionByName(links_in_large_regions(sets, percent))
     roots = connected_components(links)
     placed = (profiles.select("doc_id", "n_shingles", "member").join(roots, F.col("member") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("root", "member").alias("root")))
