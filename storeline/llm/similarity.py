@@ -8,7 +8,8 @@ steps work with:
 2. Every set is split into more facets than its difference from a linked set
    can touch, so linked sets agree on a whole facet. The least member that
    agrees with a set on a facet is a pivot of it. A set joins the regions of
-   all its pivots, which replicates the sets on the boundary between regions.
+   all its pivots, which replicates the sets on the boundary between regions,
+   unless it agrees with others on too few facets to be linked with any.
 3. Inside a region sets are described by their difference from the pivot. Sets
    close to it are linked to it. By the triangle inequality, two other linked
    sets must share an element of these (small) differences. A large region is
@@ -67,28 +68,38 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def facet_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each facet of a set; linked sets that differ have a key in common.
+def facet_keys(elements: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """One key for each facet of a set, and how many of them it must share to be linked.
 
     Sizes fall into classes whose bounds grow by 100 / percent. Linked sets are
     in the same class or in neighbouring ones, so a set is split once for each
-    of the two pairs of classes that it can meet in.
+    of the two pairs of classes that it can meet in; the last bit of a key tells
+    which. Where linked sets differ in at most ``apart`` elements, they differ in
+    no more facets. Some facets beyond that number make linked sets share several,
+    which sets that only quote the same passage seldom do.
     """
-    size, keys = len(elements), []
+    size, keys, needed = len(elements), [], [0, 0]
     size_class = math.floor(math.log(size * (1 + 1e-12)) / math.log(100 / percent)) if size else 0
     for level in (size_class - 1, size_class):
         # The smaller set is in class ``level``, the other one at most 100 / percent as large.
         both = math.ceil((100 / percent) ** (level + 1) * (1 + 100 / percent))
-        facets = both * (100 - percent) // (100 + percent) + 1
-        if facets < 2 or size == 0:
+        apart = both * (100 - percent) // (100 + percent)
+        if apart < 1 or size == 0:
             continue
+        facets = apart + 1 + apart // 8
         facet = ((elements >> np.uint64(32)) * np.uint64(facets)) >> np.uint64(32)
         bounds = np.searchsorted(facet, np.arange(facets + 1, dtype=np.uint64))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(mix(elements), out=sums[1:])
         place = np.arange(facets, dtype=np.uint64) + np.uint64((level + 2) << 40)
-        keys.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mix(place)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        found = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mix(place))
+        filled = bounds[1:] > bounds[:-1]
+        # With enough filled facets one of them must agree, so the empty ones tell nothing.
+        needed[level & 1] = max(1, int(filled.sum()) - apart)
+        if filled.sum() > apart:
+            found = found[filled]
+        keys.append(found & ~np.uint64(1) | np.uint64(level & 1))
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64), needed
 
 
 def _set_id(elements: np.ndarray) -> int:
@@ -101,13 +112,15 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _profiler(width: int) -> Callable:
+def _profiler(width: int, percent: int) -> Callable:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), width)
+            needed = pa.array([facet_keys(s, percent)[1] for s in sets], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "member"])
+                 pa.array([_set_id(s) for s in sets], pa.int64()), needed],
+                ["doc_id", "n_shingles", "member", "needed"])
     return profile
 
 
@@ -115,7 +128,7 @@ def _facet_lister(width: int, percent: int) -> Callable:
     def facets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), width)
-            keys = [facet_keys(s, percent) for s in sets]
+            keys = [facet_keys(s, percent)[0] for s in sets]
             members = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(np.concatenate(keys).view(np.int64))],
                                              ["member", "facet"])
@@ -215,15 +228,23 @@ def split_regions(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
               .select("region", F.col("p.member").alias("pivot"), F.col("p.size").alias("pivot_size"),
                       F.col("p.difference").alias("pivot_difference")))
     apart = F.concat(F.array_except("difference", "pivot_difference"), F.array_except("pivot_difference", "difference"))
-    moved = large.join(pivots, "region").withColumn("difference", apart)
-    links = (moved.where(F.size("difference") * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("pivot_size")))
-             .select(F.col("member").alias("a"), F.col("pivot").alias("b")).where("a <> b"))
+    close = (F.size("difference") * (100 + percent)
+             <= (100 - percent) * (F.col("size") + F.col("pivot_size")))
+    moved = written(large.join(pivots, "region").withColumn("difference", apart).withColumn("linked", close)
+                    .drop("pivot_difference"), "moved-members")
+    links = moved.where("linked and member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b"))
     # A linked set is at most 100 / percent as large, which bounds the difference. Sets that
     # share an element share one of the first elements up to that bound.
     most = F.floor(F.col("size") * (100 - percent) * (1 + 100 / percent) / (100 + percent) + 1e-6).cast("int")
-    parts = moved.select("region", "member", "size", "difference",
+    first = moved.select("region", "member", "linked",
                          F.explode(F.slice(F.array_sort("difference"), F.lit(1), most + 1)).alias("element"))
-    return links, parts.select(F.xxhash64("region", "element").alias("region"), "member", "size", "difference")
+    # Sets that are linked to the pivot are connected already; a part needs another one to matter.
+    shared = (first.groupBy("region", "element")
+              .agg(F.min("member").alias("leader"), F.max("member").alias("last"), F.every("linked").alias("joined"))
+              .where("leader <> last and not joined").select("region", "element", "leader"))
+    parts = first.join(shared, ["region", "element"]).select("region", "member", "leader").distinct()
+    return links, (parts.join(moved, ["region", "member"])
+                   .select(F.xxhash64("region", "leader").alias("region"), "member", "size", "difference"))
 
 
 def links_in_large_regions(level: DataFrame, percent: int) -> DataFrame | None:
@@ -251,16 +272,22 @@ def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> Da
     of at least ``percent`` / 100.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = written(texts.mapInArrow(_profiler(width), "doc_id long, n_shingles long, member long"), "profiles")
+    profiles = written(texts.mapInArrow(_profiler(width, percent),
+                                        "doc_id long, n_shingles long, member long, needed array<int>"), "profiles")
     # Texts are read again here and below: they take less room than their shingles and facets.
     facets = texts.mapInArrow(_facet_lister(width, percent), "member long, facet long").repartition("facet")
     shared = (facets.groupBy("facet").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
               .where("pivot <> last").select("facet", "pivot"))
-    regions = written(facets.join(shared.hint("shuffle_hash"), "facet")
-                      .select(F.col("pivot").alias("region"), "member").distinct(), "region-members")
-    examples = profiles.groupBy("member").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    regions = written(regions.join(examples, "member"), "region-members")
-    weights = regions.groupBy("region").agg((F.sum("size") > REGION_ELEMENTS).alias("large"))
+    sharing = (facets.join(shared.hint("shuffle_hash"), "facet")
+               .groupBy("member", F.col("facet").bitwiseAND(F.lit(1)).alias("side"))
+               .agg(F.count("*").alias("n_shared"), F.collect_set("pivot").alias("pivots")))
+    examples = profiles.groupBy("member").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+                                              F.first("needed").alias("needed"))
+    regions = written(sharing.join(examples, "member")
+                      .where(F.col("n_shared") >= F.get("needed", F.col("side").cast("int")))
+                      .select("member", "doc_id", "size", F.explode("pivots").alias("region")).distinct(), "region-members")
+    weights = regions.groupBy("region").agg(
+        (F.sum("size") > REGION_ELEMENTS).alias("large"), F.count("*").alias("members")).where("members > 1")
     placed = written(regions.join(weights, "region"), "placed-members")
     members = texts.join(placed, "doc_id").select("region", "member", "size", "text", "large")
     links = (members.where("not large").drop("large").repartition("region").sortWithinPartitions("region")
