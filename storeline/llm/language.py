@@ -138,19 +138,22 @@ SCALE = 100.0
 def fit_language_model(labelled: DataFrame, training_rows: int) -> LanguageModel | None:
     """Learn from ``text, lang``: frequencies from all rows, weights from ``training_rows`` at most."""
     known = labelled.where("lang is not null and text is not null and text <> ''")
-    sample = (known.orderBy(F.xxhash64("text", "lang"), "text").limit(training_rows)
-              .select(F.substring("text", 1, 1 << 20).alias("text"), "lang").toPandas())
-    if not len(sample):
+    # Texts are chosen by a threshold on their hash, so that only chosen ones reach the driver.
+    known = known.withColumn("key", F.xxhash64("text", "lang"))
+    last = known.select("key").distinct().orderBy("key").limit(training_rows).agg(F.max("key")).first()[0]
+    if last is None:
         return None
+    sample = (known.where(F.col("key") <= last).groupBy("key").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
+              .toPandas().sort_values("key"))
     total, found = document_frequencies(known)
     idf = np.log((1 + total) / (1 + found)) + 1
     languages = sorted(set(sample["lang"]))
     labels = np.array([languages.index(lang) for lang in sample["lang"]])
     texts = pa.array(sample["text"], pa.string())
-    grams = list(text_ngrams(texts))
     vectors = []
     for row in range(len(texts)):
-        own = np.concatenate([buckets[first[row]:first[row + 1]] for buckets, first in grams])
+        grams = list(text_ngrams(texts.slice(row, 1)))
+        own = np.concatenate([buckets for buckets, _ in grams])
         at, counts = np.unique(own, return_counts=True)
         vectors.append((np.append(at, BUCKETS), np.append(SCALE * counts / max(len(own), 1) * idf[at], 1.0)))
     aside = np.arange(len(texts)) % 5 == 4
@@ -164,7 +167,7 @@ def fit_language_model(labelled: DataFrame, training_rows: int) -> LanguageModel
     return model
 
 
-def identify_languages(documents: DataFrame, learn_from: Column, training_rows: int = 4_000) -> DataFrame:
+def identify_languages(documents: DataFrame, learn_from: Column, training_rows: int = 3_000) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document, learned from the labelled rows that ``learn_from`` selects."""
     model = fit_language_model(documents.where(learn_from).select("text", "lang"), training_rows)
 
