@@ -92,7 +92,7 @@ def audit_late_arrivals(silver_order_lines: DataFrame, silver_orders: DataFrame)
 
 def audit_late_orders(silver_orders: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """Orders that landed more than ``max_lag_days`` after their order date."""
-    arrived_day = F.to_date(F.col("source_modified_at"))
+    arrived_day = F.to_date(F.to_utc_timestamp("source_modified_at", F.current_timezone()))
     return silver_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", F.col("source_modified_at").alias("arrived_at"),
         F.datediff(arrived_day, F.col("order_date")).cast("int").alias("lag_days"),

@@ -160,19 +160,16 @@ def daily_series(fact: DataFrame) -> DataFrame:
                 F.coalesce(F.col("sales").cast("double"), F.lit(0.0)).alias("sales"))
 
 
-def daily_sales_forecast(fact: DataFrame, horizon: int = 28, history_days: int = 365) -> DataFrame:
+def daily_sales_forecast(fact: DataFrame, horizon: int = 28) -> DataFrame:
     """Forecast daily sales ``horizon`` days ahead, per channel and in total.
 
-    Model per series, fitted on the last ``history_days`` days: weekday
+    Model per series, fitted on the whole history: weekday
     factors (mean sales of the weekday over the mean of all days) times a
     linear trend fitted by least squares to the weekday-adjusted sales.
     Columns: series, channel, forecast_date, forecast, trend_slope,
     weekday_factor.
     """
-    hist = daily_series(fact)
-    last = hist.agg(F.max("t").alias("t_last"))
-    hist = hist.join(F.broadcast(last), how="inner", on=F.col("t") > F.col("t_last") - history_days) \
-        .drop("t_last").withColumn("dow", F.dayofweek("order_date"))
+    hist = daily_series(fact).withColumn("dow", F.dayofweek("order_date"))
     names = hist.select("sid", "series", "channel").distinct()
     level = hist.groupBy("sid").agg(F.avg("sales").alias("_mean"))
     factors = hist.groupBy("sid", "dow").agg(F.avg("sales").alias("_dow_mean")) \

@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from storeline.plans.entities import Entity
 
-# The widest CSV row the reader binds: header names beyond this are ignored.
-MAX_CSV_COLUMNS = 64
+# A CSV record ends at a line break outside quotes; a quote inside quotes is doubled.
+CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|"|\r(?!\n))++'
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # Keep every ingested path in the source's memory (about 27,000 years).
 NEVER_FORGET = "10000000d"
 
@@ -49,9 +50,12 @@ def _relative_path(landing_root: str) -> Column:
                   F.substring(path, len(root) + 2, 1 << 30)).otherwise(path)
 
 
-def _lines(value: Column) -> Column:
-    # Split on line ends (LF or CRLF) and drop the empty tail after a final newline.
-    return F.filter(F.split(value, r"\r?\n"), lambda x: x != F.lit(""))
+def _csv_fields(record: Column) -> Column:
+    """The fields of one record as written; an empty field without quotes is NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), F.lit(1))
+    return F.transform(fields, lambda x: F.when(
+        F.startswith(x, F.lit('"')) & (F.length(x) > 1), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
+        .when(x != "", x))
 
 
 def read_csv_landing(spark: SparkSession, landing_root: str, entity: Entity,
@@ -64,20 +68,18 @@ def read_csv_landing(spark: SparkSession, landing_root: str, entity: Entity,
     """
     schema = schema or entity.source_schema()
     files = _file_stream(spark, landing_root, entity, max_files_per_trigger).select(
-        _lines(F.col("value")).alias("_lines"),
+        F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0)).alias("_lines"),
         _relative_path(landing_root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("source_modified_at"))
-    wide = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
     rows = files.select(
-        F.transform(F.split(F.element_at("_lines", 1), ","), lambda x: F.trim(x)).alias("_names"),
+        F.transform(_csv_fields(F.get("_lines", F.lit(0))), lambda x: F.trim(x)).alias("_names"),
         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"),
         "source_file", "source_modified_at")
-    parsed = rows.select("*", F.from_csv("_line", wide).alias("_v"))
-    values = F.array(*[F.col(f"_v.c{i}") for i in range(MAX_CSV_COLUMNS)])
+    parsed = rows.withColumn("_values", _csv_fields(F.col("_line")))
     out = []
     for field in schema.fields:
         idx = F.array_position("_names", F.lit(field.name)).cast("int")
-        raw = F.when(idx > 0, F.element_at(values, F.greatest(idx, F.lit(1))))
+        raw = F.when(idx > 0, F.get("_values", idx - 1))
         out.append(raw.try_cast(field.dataType).alias(field.name))
     return parsed.select(*out, "source_file", "source_modified_at",
                          (F.col("_pos") + 1).cast("int").alias("source_row"))
@@ -89,11 +91,14 @@ def read_json_landing(spark: SparkSession, landing_root: str, entity: Entity,
     """Stream of rows from newly landed JSON-array files of ``entity``.
 
     Columns: the source columns (declared schema; values bound by name),
-    source_file, source_modified_at, source_row.
+    source_file, source_modified_at, source_row. A file that isn't JSON stops
+    the stream with its name, so its rows are never taken for missing.
     """
     schema = schema or entity.source_schema()
+    unreadable = F.when(F.trim("value") != "", F.raise_error(
+        F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path"))))
     files = _file_stream(spark, landing_root, entity, max_files_per_trigger).select(
-        F.from_json("value", "array<" + schema.simpleString() + ">").alias("_rows"),
+        F.coalesce(F.from_json("value", "array<" + schema.simpleString() + ">"), unreadable).alias("_rows"),
         _relative_path(landing_root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("source_modified_at"))
     rows = files.select(F.posexplode("_rows").alias("_pos", "_r"), "source_file", "source_modified_at")

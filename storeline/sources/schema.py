@@ -13,9 +13,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from storeline.plans.entities import ENTITIES, Entity
 
 # Type tests, first match wins: BIGINT, DOUBLE, DATE, else STRING.
-BIGINT_TEXT = r"^-?[0-9]{1,18}$"
-DOUBLE_TEXT = r"^-?[0-9]+([.][0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BIGINT_TEXT = r"^-?[0-9]{1,18}\z"
+DOUBLE_TEXT = r"^-?[0-9]+([.][0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _is_date(c):

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,8 @@ class Storage:
         log = f"{root.rstrip('/')}/generations"
         latest = None
         if not new:
-            try:
-                row = spark.read.parquet(log).agg(F.max("generation").alias("g")).first()
-                latest = row["g"] if row else None
-            except Exception:  # no generation has been created yet
-                latest = None
+            generations = read_if_written(spark, log)
+            latest = generations.agg(F.max("generation")).first()[0] if generations else None
         if latest is None:
             stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
             latest = f"gen-{stamp}-{uuid.uuid4().hex[:6]}"
@@ -72,9 +70,8 @@ class Storage:
                       before_batch: int | None = None) -> DataFrame | None:
         """All rows appended so far (optionally only by updates before ``before_batch``)."""
         path = self.table(layer, name)
-        try:
-            df = self.spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-        except Exception:  # nothing appended yet
+        df = read_if_written(self.spark, f"{path}/batch=*", path)
+        if df is None:
             return None
         if before_batch is not None:
             df = df.where(F.col("batch") < before_batch)
@@ -101,9 +98,8 @@ class Storage:
         return path
 
     def published_path(self, name: str) -> str | None:
-        try:
-            log = self.spark.read.parquet(f"{self.base}/gold/_published")
-        except Exception:  # nothing published yet
+        log = read_if_written(self.spark, f"{self.base}/gold/_published")
+        if log is None:
             return None
         row = log.where(F.col("table_name") == name).orderBy(F.col("published_at").desc(),
                                                            F.col("snapshot").desc()).first()
@@ -116,6 +112,17 @@ class Storage:
         return self.spark.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
+    """A Parquet table, or None if its path doesn't exist. Any other error is raised."""
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def register_table(spark: SparkSession, database: str, name: str, location: str,
                    properties: dict[str, str], comment: str, batch_id: int | None = None) -> None:
     """Create or repoint an external Parquet table in the session catalog.
@@ -127,6 +134,11 @@ def register_table(spark: SparkSession, database: str, name: str, location: str,
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
     qualified = f"`{database}`.`{name}`"
     if batch_id is not None:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").first()
+            if described and described["data_type"].removeprefix("file:").rstrip("/") != location.removeprefix("file:").rstrip("/"):
+                # A full refresh starts a new folder; the old one's partitions must not be read any more.
+                spark.sql(f"DROP TABLE {qualified}")
         if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' "
                       f"COMMENT '{comment}' TBLPROPERTIES ({props})")
