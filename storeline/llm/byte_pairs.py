@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -43,13 +44,14 @@ class RankedMerges:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.pieces = [b""] * (max(ranks.values()) + 1)
+        pieces = [b""] * (max(ranks.values()) + 1)
         pairs = {}
         for piece, rank in ranks.items():
-            self.pieces[rank] = piece
+            pieces[rank] = piece
             for cut in range(1, len(piece)):
                 if piece[:cut] in ranks and piece[cut:] in ranks:
                     pairs[ranks[piece[:cut]] << 32 | ranks[piece[cut:]]] = rank
+        self.pieces = pa.array(pieces, pa.large_binary())
         self.pair_ranks = pairs
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_values = np.array([pairs[key] for key in self.pair_keys.tolist()], np.int64)
@@ -147,8 +149,14 @@ class RankedMerges:
         text_ends = np.append(0, ends)[pieces.first]
         return pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), pa.array(flat[places]))
 
-    def decode_ids(self, ids: list[int]) -> bytes:
-        return b"".join([self.pieces[k] for k in ids])
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
+        """The concatenated pieces of each list; null counts as an empty list."""
+        found = self.pieces.take(ids.flatten())
+        piece_ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(found), 0).to_numpy()))
+        list_ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
+        offsets = piece_ends[list_ends].astype(np.int64)
+        data = found.buffers()[2] or pa.py_buffer(b"")
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
 
 
 @cache
@@ -176,8 +184,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                decoded = [merges.decode_ids(ids or []) for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*part.columns, merges.decode_lists(part.column("token_ids"))],
                                                  ["doc_id", "token_ids", "decoded"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
