@@ -94,9 +94,12 @@ def enforce(df: DataFrame, ruleset: RuleSet, observation: Observation | None = N
     # The observation also fences the rules off from the optimizer: filters are
     # never pushed below CollectMetrics, so every rule sees exactly the
     # dataset's rows, and a later filter cannot hide a row from a fail rule.
-    target = observation if observation is not None else \
-        f"rules_{ruleset.dataset}_{uuid.uuid4().hex[:8]}"
-    df = df.observe(target, *_metric_columns(ruleset, ruleset.rules))
+    # Without a caller for the counts it only counts rows, so that columns which
+    # only warn rules need are not read.
+    if observation is not None:
+        df = df.observe(observation, *_metric_columns(ruleset, ruleset.rules))
+    else:
+        df = df.observe(f"rules_{ruleset.dataset}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
     fail_rules = ruleset.of("fail")
     if fail_rules:
         verdict = F.when(~ruleset.fail_ok(), F.raise_error(ruleset.fail_message())) \
