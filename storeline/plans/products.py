@@ -103,15 +103,22 @@ def daily_moving_average(fact: DataFrame) -> DataFrame:
 
 
 def price_deviation(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """How far line prices stray from each product's list price."""
-    rows = fact.select("product_key", "unit_price") \
-        .join(dim_product.select("product_key", "list_price"), "product_key")
+    """How far line prices stray from each product's list price.
+
+    Lines are counted by product and price before the join, so a best-selling
+    product brings one row per price to it.
+    """
+    prices = fact.groupBy("product_key", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    rows = prices.join(dim_product.select("product_key", "list_price"), "product_key") \
+        .withColumn("_ratio", ratio("unit_price", "list_price"))
+    lines_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
     return rows.groupBy("product_key").agg(
         F.first("list_price").alias("list_price"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("unit_price") < F.col("list_price")).alias("below_list_lines"),
-        F.count_if(F.col("unit_price") > F.col("list_price")).alias("above_list_lines"),
-        F.avg(ratio("unit_price", "list_price")).alias("avg_price_ratio"),
+        F.sum("n").alias("lines"),
+        lines_where(F.col("unit_price") < F.col("list_price")).alias("below_list_lines"),
+        lines_where(F.col("unit_price") > F.col("list_price")).alias("above_list_lines"),
+        F.try_divide(F.sum(F.col("_ratio") * F.col("n")), lines_where(F.col("_ratio").isNotNull()))
+        .alias("avg_price_ratio"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"))
 
