@@ -10,7 +10,10 @@ incrementally from landing folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeline.plans import audits, customers, products, reports
 from storeline.plans.entities import ENTITIES
@@ -55,75 +58,95 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).fact_sales
 
 
-# dashboard reports -------------------------------------------------------------
-def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_kpis(_model(spark, data_dir).fact_sales)
+# dashboard reports: over all sales, or only those whose order has one of ``statuses`` ----
+def _sales(model: SalesModel, statuses: Sequence[str] | None) -> DataFrame:
+    fact = model.fact_sales
+    return fact if statuses is None else fact.where(F.col("status").isin(list(statuses)))
+
+
+def report_kpis(spark: SparkSession, data_dir: str,
+                statuses: Sequence[str] | None = None) -> DataFrame:
+    return reports.report_kpis(_sales(_model(spark, data_dir), statuses))
 
 
-def report_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_daily_trend(spark: SparkSession, data_dir: str,
+                       statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_daily_trend(m.fact_sales, m.dim_date)
+    return reports.report_daily_trend(_sales(m, statuses), m.dim_date)
 
 
-def report_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_category(spark: SparkSession, data_dir: str,
+                       statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_by_category(m.fact_sales, m.dim_product)
+    return reports.report_by_category(_sales(m, statuses), m.dim_product)
 
 
-def report_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_by_channel(_model(spark, data_dir).fact_sales)
+def report_by_channel(spark: SparkSession, data_dir: str,
+                      statuses: Sequence[str] | None = None) -> DataFrame:
+    return reports.report_by_channel(_sales(_model(spark, data_dir), statuses))
 
 
-def report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_segment(spark: SparkSession, data_dir: str,
+                      statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_by_segment(m.fact_sales, m.dim_customer)
+    return reports.report_by_segment(_sales(m, statuses), m.dim_customer)
 
 
-def report_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_country(spark: SparkSession, data_dir: str,
+                      statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_by_country(m.fact_sales, m.dim_customer)
+    return reports.report_by_country(_sales(m, statuses), m.dim_customer)
 
 
-def report_top_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def report_top_customers(spark: SparkSession, data_dir: str, n: int = 10,
+                         statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_top_customers(m.fact_sales, m.dim_customer, n)
+    return reports.report_top_customers(_sales(m, statuses), m.dim_customer, n)
 
 
-def report_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_city(spark: SparkSession, data_dir: str,
+                   statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_by_city(m.fact_sales, m.dim_customer)
+    return reports.report_by_city(_sales(m, statuses), m.dim_customer)
 
 
-def report_product_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def report_product_ranking(spark: SparkSession, data_dir: str, n: int = 20,
+                           statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_product_ranking(m.fact_sales, m.dim_product, n)
+    return reports.report_product_ranking(_sales(m, statuses), m.dim_product, n)
 
 
-def report_subcategory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_subcategory_ranking(spark: SparkSession, data_dir: str,
+                               statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_subcategory_ranking(m.fact_sales, m.dim_product)
+    return reports.report_subcategory_ranking(_sales(m, statuses), m.dim_product)
 
 
-def report_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_inventory(spark: SparkSession, data_dir: str,
+                     statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_inventory(m.fact_sales, m.dim_product)
+    return reports.report_inventory(_sales(m, statuses), m.dim_product)
 
 
-def report_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_by_status(_model(spark, data_dir).fact_sales)
+def report_by_status(spark: SparkSession, data_dir: str,
+                     statuses: Sequence[str] | None = None) -> DataFrame:
+    return reports.report_by_status(_sales(_model(spark, data_dir), statuses))
 
 
-def report_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_discount_impact(_model(spark, data_dir).fact_sales)
+def report_discount_impact(spark: SparkSession, data_dir: str,
+                           statuses: Sequence[str] | None = None) -> DataFrame:
+    return reports.report_discount_impact(_sales(_model(spark, data_dir), statuses))
 
 
-def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_reconciliation(_model(spark, data_dir).fact_sales)
+def report_reconciliation(spark: SparkSession, data_dir: str,
+                          statuses: Sequence[str] | None = None) -> DataFrame:
+    return reports.report_reconciliation(_sales(_model(spark, data_dir), statuses))
 
 
-def report_star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_star_coverage(spark: SparkSession, data_dir: str,
+                         statuses: Sequence[str] | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.report_star_coverage(m.fact_sales, m.dim_customer, m.dim_product, m.dim_date)
+    return reports.report_star_coverage(_sales(m, statuses), m.dim_customer, m.dim_product, m.dim_date)
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +334,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from storeline.plans import learning
     m = _model(spark, data_dir)
-    return learning.segment_classifier(m.fact_sales, m.dim_customer, m.dim_product)
+    return learning.segment_classifier(m.sales_of_all_customers, m.all_customers, m.dim_product)
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

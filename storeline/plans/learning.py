@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.plans.customers import customer_rfm
+from storeline.session import checkpointed
+
+# Training stops when it has converged, however long that takes.
+UNTIL_STABLE = 2**31 - 1
 
 RFM_FEATURES = ("log_recency", "log_frequency", "log_monetary")
 
@@ -33,28 +37,22 @@ def rfm_features(fact: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("log_monetary"))
 
 
-def customer_clusters(fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50,
-                      tol: float = 1e-6) -> DataFrame:
+def customer_clusters(fact: DataFrame, k: int = 4, seed: int = 7, tol: float = 1e-6) -> DataFrame:
     """k-means clusters of buying customers on standardized log RFM.
 
-    Lloyd iterations run until the centres move less than ``tol`` or
-    ``max_iter`` is reached. Clusters are renumbered by mean monetary value,
+    Lloyd iterations run until the centres move less than ``tol``. Clusters are renumbered by mean monetary value,
     0 the highest, so labels are stable across runs. Columns: customer_key,
     cluster, recency_days, frequency, monetary, distance (to its centre,
     in standardized units).
     """
-    # The iterations read the features many times: keep the per-customer
-    # feature rows (one small row per customer) cached while fitting.
-    feats = rfm_features(fact).persist()
+    # The iterations and the scoring read the features many times.
+    feats = checkpointed(rfm_features(fact))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        KMeans(featuresCol="_x", predictionCol="_c", k=k, seed=seed, maxIter=max_iter, tol=tol),
+        KMeans(featuresCol="_x", predictionCol="_c", k=k, seed=seed, maxIter=UNTIL_STABLE, tol=tol),
     ])
-    try:
-        model = pipe.fit(feats)
-    finally:
-        feats.unpersist()
+    model = pipe.fit(feats)
     centres = model.stages[-1].clusterCenters()  # k small vectors
     scored = model.transform(feats)
     centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
@@ -117,14 +115,11 @@ def segment_classifier(fact: DataFrame, dim_customer: DataFrame, dim_product: Da
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", regParam=reg, maxIter=200,
+        LogisticRegression(featuresCol="_x", labelCol="label", regParam=reg, maxIter=UNTIL_STABLE,
                            probabilityCol="_p", predictionCol="_pred", rawPredictionCol="_rawp"),
     ])
-    filled = data.fillna(0.0, subset=list(CLASSIFIER_FEATURES)).persist()
-    try:
-        model = pipe.fit(filled.where(F.col("split") == "train"))
-    finally:
-        filled.unpersist()
+    filled = checkpointed(data.fillna(0.0, subset=list(CLASSIFIER_FEATURES)))
+    model = pipe.fit(filled.where(F.col("split") == "train"))
     scored = model.transform(filled)
     p = vector_to_array("_p")[1]
     return scored.select(

@@ -92,3 +92,15 @@ class SalesModel:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales_rows(self.silver_order_lines, self.silver_orders,
                                     self.dim_customer, self.dim_product, self.dim_date)
+
+    # sales of all customers -------------------------------------------------
+    @cached_property
+    def all_customers(self) -> DataFrame:
+        """Key and segment of every customer, also of those whose segment is unknown."""
+        return self.deduplicated("customers").select(F.col("customer_id").alias("customer_key"), "segment")
+
+    @cached_property
+    def sales_of_all_customers(self) -> DataFrame:
+        """The sales fact with the lines of customers that the dimension leaves out."""
+        return gold.fact_sales_rows(self.silver_order_lines, self.silver_orders,
+                                    self.all_customers, self.dim_product, self.dim_date)

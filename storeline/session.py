@@ -4,9 +4,10 @@ for checkpoints and written tables."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes; UTC keeps lineage timestamps and
@@ -68,6 +69,20 @@ def ensure_shared_dir(spark: SparkSession, default: str) -> str:
     return value.rstrip("/")
 
 
+def checkpointed(table: DataFrame) -> DataFrame:
+    """``table`` as written to the shared folder, for steps that read it many times.
+
+    Only a local session may leave the folder unset; it then gets a temporary one.
+    """
+    context = table.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = table.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="storeline-"))
+    return table.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run's tables."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

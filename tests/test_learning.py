@@ -50,7 +50,10 @@ def test_clusters_assign_every_buyer_once(model):
 
 
 def test_classifier_beats_or_matches_the_majority_on_held_out(model):
-    out = learning.segment_classifier(model.fact_sales, model.dim_customer, model.dim_product).collect()
+    out = learning.segment_classifier(model.sales_of_all_customers, model.all_customers,
+                                      model.dim_product).collect()
+    unknown = [r for r in out if r.split == "unlabelled"]
+    assert unknown and all(r.segment is None and r.predicted_segment for r in unknown)
     test = [r for r in out if r.split == "test"]
     assert test and all(0.0 <= r.probability_premium <= 1.0 for r in out)
     accuracy = sum(r.segment == r.predicted_segment for r in test) / len(test)
