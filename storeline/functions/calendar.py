@@ -10,6 +10,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def date_key(c: Column | str) -> Column:
     """Integer key ``yyyyMMdd``, e.g. 20240128."""
     c = _col(c)

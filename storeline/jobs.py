@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.plans import audits, customers, products, reports
+from storeline.plans import audits, customers, history, products, reports
 from storeline.plans.entities import ENTITIES
-from storeline.plans.model import SalesModel
+from storeline.plans.model import CorrectedModel, RefreshedModel, SalesModel
 from storeline.sources.landed import read_landing_files
 
 
@@ -314,6 +314,44 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orders_without_lines(m.silver_orders, m.silver_order_lines)
 
 
+def missing_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.missing_sales_lines(_model(spark, data_dir))
+
+
+# changes over time ----------------------------------------------------------------
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with every re-sent record in its last form."""
+    return CorrectedModel.from_landed_tables(spark, data_dir).fact_sales
+
+
+def full_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fact_differences(_model(spark, data_dir).fact_sales,
+                                    RefreshedModel.from_landed_tables(spark, data_dir).fact_sales)
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_versions(_model(spark, data_dir).bronze("customers"))
+
+
+def list_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return history.list_price_at_sale(m.fact_sales, m.bronze("products"))
+
+
+def daily_sales_restatement(spark: SparkSession, data_dir: str, close_days: int = 3) -> DataFrame:
+    return history.daily_sales_restatement(_model(spark, data_dir), close_days)
+
+
+# customer value -------------------------------------------------------------------
+def customer_lifetime_value(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    return customers.customer_lifetime_value(_model(spark, data_dir).fact_sales, horizon)
+
+
+def product_affinity_by_segment(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    m = _model(spark, data_dir)
+    return products.product_affinity_by_segment(m.fact_sales, m.dim_customer, min_orders)
+
+
 # schemas ------------------------------------------------------------------------
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     from storeline.sources.schema import infer_types as _infer

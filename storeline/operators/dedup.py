@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("source_modified_at", "source_file", "source_row")
@@ -24,7 +24,17 @@ def first_arrival(df: DataFrame, keys: Sequence[str],
     Rows tied on the whole order are exact copies in the landed data, so the
     choice among them does not change the result.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return _leading_row(df, keys, [F.col(c).asc_nulls_last() for c in order])
+
+
+def last_arrival(df: DataFrame, keys: Sequence[str],
+                 order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """One row per key: the last by ``order``. NULL keys form one group."""
+    return _leading_row(df, keys, [F.col(c).desc_nulls_last() for c in order])
+
+
+def _leading_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_arrival_rank", F.row_number().over(w)) \
         .where(F.col("_arrival_rank") == 1).drop("_arrival_rank")
 

@@ -52,13 +52,10 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, k: int, capacity: int =
         .where(F.col(weight) > 0)
     partial = rows.mapInPandas(_summaries(capacity, item, weight), "item bigint, weight bigint")
     merged = partial.groupBy("item").agg(F.sum("weight").alias("weight"))
-    # The merged summaries hold at most capacity rows per task; the final
-    # reduction ranks that bounded set once.
-    w = Window.orderBy(F.col("weight").desc())
-    ranked = merged.withColumn("_pos", F.row_number().over(w))
-    cut = ranked.where(F.col("_pos") == capacity + 1).select(F.col("weight").alias("_cut"))
-    with_cut = ranked.withColumn("_one", F.lit(1)).join(
-        F.broadcast(cut.withColumn("_one", F.lit(1))), "_one", "left")
-    est = (F.col("weight") - F.coalesce(F.col("_cut"), F.lit(0))).alias("estimate")
-    return with_cut.select(F.col("item"), est).where("estimate > 0") \
+    # Only items above the (capacity+1)-th weight keep a positive estimate, so the
+    # final reduction needs no more rows than that.
+    top = merged.orderBy(F.col("weight").desc()).limit(capacity + 1)
+    everything = Window.partitionBy()
+    cut = F.when(F.count("*").over(everything) > capacity, F.min("weight").over(everything)).otherwise(0)
+    return top.select("item", (F.col("weight") - cut).alias("estimate")).where("estimate > 0") \
         .orderBy(F.col("estimate").desc(), F.col("item").asc()).limit(k)

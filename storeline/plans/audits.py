@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.functions import parse_decimal, parse_int, parse_iso_date
+from storeline.functions import net_amount, parse_decimal, parse_int, parse_iso_date, utc_date
 from storeline.operators.audit import orphan_keys
 from storeline.operators.dedup import ARRIVAL_ORDER, first_arrival
 from storeline.operators.expectations import rejected_rows, rule_metrics
@@ -92,10 +92,9 @@ def audit_late_arrivals(silver_order_lines: DataFrame, silver_orders: DataFrame)
 
 def audit_late_orders(silver_orders: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """Orders that landed more than ``max_lag_days`` after their order date."""
-    arrived_day = F.to_date(F.to_utc_timestamp("source_modified_at", F.current_timezone()))
     return silver_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", F.col("source_modified_at").alias("arrived_at"),
-        F.datediff(arrived_day, F.col("order_date")).cast("int").alias("lag_days"),
+        F.datediff(utc_date("source_modified_at"), F.col("order_date")).cast("int").alias("lag_days"),
         "status", "source_file").where(F.col("lag_days") > max_lag_days)
 
 
@@ -226,3 +225,27 @@ def orders_without_lines(silver_orders: DataFrame, silver_order_lines: DataFrame
     lines = silver_order_lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     return silver_orders.join(lines, "order_id", "left_anti").select(
         "order_id", "customer_id", "order_date", "channel", "status", "order_total")
+
+
+def missing_sales_lines(model) -> DataFrame:
+    """Order lines that landed but are not in the sales fact, with the first reason that holds.
+
+    The first arrival of each line counts. ``lost_amount`` is NULL where a
+    value it needs is missing.
+    """
+    def checked(name: str, *columns: str) -> DataFrame:
+        return model.deduplicated(name).select(*columns, SILVER_RULES[name].drop_ok().alias(f"_{name}_ok"))
+
+    lines = checked("order_lines", "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount") \
+        .withColumn("net_amount", net_amount("quantity", "unit_price", "discount"))
+    rows = lines.join(checked("orders", "order_id", "customer_id", "order_date"), "order_id", "left") \
+        .join(checked("customers", "customer_id"), "customer_id", "left") \
+        .join(checked("products", "product_id"), "product_id", "left")
+    reason = F.when(~F.col("_order_lines_ok") | F.col("order_item_id").isNull(), "line_rejected") \
+        .when(F.col("_orders_ok").isNull(), "order_missing").when(~F.col("_orders_ok"), "order_rejected") \
+        .when(F.col("order_date").isNull(), "order_undated") \
+        .when(F.col("_customers_ok").isNull(), "customer_missing").when(~F.col("_customers_ok"), "customer_rejected") \
+        .when(F.col("_products_ok").isNull(), "product_missing").when(~F.col("_products_ok"), "product_rejected") \
+        .when(~FACT_SALES.drop_ok(), "fact_rejected")
+    return rows.select("order_item_id", "order_id", "product_id", reason.alias("reason"),
+                       F.col("net_amount").alias("lost_amount")).where("reason IS NOT NULL")

@@ -7,7 +7,9 @@ typing) and stamps ``ingested_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import broadcast_if_small
@@ -15,16 +17,26 @@ from storeline.plans.entities import Entity, LINEAGE
 
 
 def first_versions(landed: DataFrame) -> DataFrame:
-    """Rows of the earliest version of every path (repeats still included).
+    """Rows of the earliest version of every path (repeats still included)."""
+    return _one_version(landed, F.min)
+
+
+def last_versions(landed: DataFrame) -> DataFrame:
+    """Rows of every path as it now stands (repeats still included)."""
+    return _one_version(landed, F.max)
+
+
+def _one_version(landed: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
+    """Rows of one version of every path.
 
-    The per-path minimum is a small aggregate (one row per path); once its
+    The version per path is a small aggregate (one row per path); once its
     size is checked it is broadcast, so the large side is never shuffled by
     path and a path holding a large share of the rows does not gather in one
     task. Beyond the budget it is a shuffle join.
     """
-    earliest = landed.groupBy("source_file").agg(
-        F.min("source_modified_at").alias("source_modified_at"))
-    return landed.join(broadcast_if_small(earliest), ["source_file", "source_modified_at"], "left_semi")
+    versions = landed.groupBy("source_file").agg(
+        choose("source_modified_at").alias("source_modified_at"))
+    return landed.join(broadcast_if_small(versions), ["source_file", "source_modified_at"], "left_semi")
 
 
 def bronze_rows(landed: DataFrame, entity: Entity, ingested_at=None) -> DataFrame:

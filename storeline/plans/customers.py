@@ -135,3 +135,37 @@ def approx_distinct_customers_by_month(fact: DataFrame, relative_error: float =
         .alias("customers_estimate"))
 
 
+
+
+def customer_lifetime_value(fact: DataFrame, horizon: int = 12) -> DataFrame:
+    """Expected sales per customer over the next ``horizon`` months.
+
+    A customer's state in a month is how long ago they last bought and whether
+    they had bought in more than one month. The share of customers once in the
+    same state who bought h months later is the chance of a sale in h months.
+    Customers with the same buying months are counted once, with their number.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date")
+    buyers = fact.groupBy("customer_key").agg(
+        F.array_sort(F.collect_set(month)).alias("months"), F.sum("net_amount").alias("sales"))
+    latest = fact.agg(F.max(month).alias("latest"))
+    histories = _one_row_join(buyers.groupBy("months").agg(F.count(F.lit(1)).alias("customers")), latest)
+    moments = histories.select("months", "customers", "latest",
+                               F.explode(F.sequence(F.element_at("months", 1), "latest")).alias("at"))
+    so_far = F.filter("months", lambda m: m <= F.col("at"))
+    moments = moments.withColumns({"idle_months": F.col("at") - F.array_max(so_far), "repeat_buyer": F.size(so_far) > 1})
+    ahead = range(1, horizon + 1)
+    counted = lambda condition: F.sum(F.when(condition, F.col("customers")))
+    states = moments.groupBy("idle_months", "repeat_buyer").agg(
+        *[counted(F.col("at") + h <= F.col("latest")).alias(f"seen_{h}") for h in ahead],
+        *[counted(F.array_contains("months", F.col("at") + h)).alias(f"bought_{h}") for h in ahead])
+    chances = [F.coalesce(ratio(f"bought_{h}", f"seen_{h}"), F.lit(0.0)) for h in ahead]
+    # Two states for each number of idle months at most.
+    states = F.broadcast(states.select("idle_months", "repeat_buyer", sum(chances, F.lit(0.0)).alias("expected_months")))
+    return _one_row_join(buyers, latest).select(
+        "customer_key", (F.col("latest") - F.array_max("months")).alias("idle_months"),
+        (F.size("months") > 1).alias("repeat_buyer"), F.size("months").cast("bigint").alias("active_months"),
+        ratio("sales", F.size("months")).alias("monthly_value")) \
+        .join(states, ["idle_months", "repeat_buyer"]) \
+        .select("customer_key", "idle_months", "repeat_buyer", "active_months", "monthly_value", "expected_months",
+                (F.col("monthly_value") * F.col("expected_months")).alias("expected_sales"))

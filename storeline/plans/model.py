@@ -13,8 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.operators.expectations import enforce
 from storeline.plans import bronze, gold, silver
 from storeline.plans.entities import ENTITIES
+from storeline.plans.rules import SILVER_RULES
 from storeline.sources.landed import read_landed, read_landing_files
 
 
@@ -51,7 +53,7 @@ class SalesModel:
         return silver.deduplicated(self._silver_input(entity), entity)
 
     def silver(self, entity: str) -> DataFrame:
-        return silver.silver_rows(self._silver_input(entity), entity)
+        return enforce(self.deduplicated(entity), SILVER_RULES[entity])
 
     @cached_property
     def silver_customers(self) -> DataFrame:
@@ -104,3 +106,20 @@ class SalesModel:
         """The sales fact with the lines of customers that the dimension leaves out."""
         return gold.fact_sales_rows(self.silver_order_lines, self.silver_orders,
                                     self.all_customers, self.dim_product, self.dim_date)
+
+
+class RefreshedModel(SalesModel):
+    """The warehouse as a full refresh builds it: every path counts as it now stands."""
+
+    def _silver_input(self, entity: str) -> DataFrame:
+        return bronze.last_versions(self.landed[entity]).withColumn("ingested_at", F.current_timestamp())
+
+
+class CorrectedModel(SalesModel):
+    """The warehouse with all corrections: the last copy of every key counts, whichever file brought it."""
+
+    def _silver_input(self, entity: str) -> DataFrame:
+        return self.landed[entity].withColumn("ingested_at", F.current_timestamp())
+
+    def deduplicated(self, entity: str) -> DataFrame:
+        return silver.deduplicated(self._silver_input(entity), entity, latest=True)

@@ -22,17 +22,23 @@ def product_abc_classes(fact: DataFrame, a: float = 0.80, b: float = 0.95) -> Da
 
     The class compares the share of the products *before* this one with the
     thresholds, exactly in decimals: 'A' below a, 'B' below b, else 'C'.
-    The running sum is a window over the per-product aggregate (one row per
-    product), not over fact rows.
+    Products are ordered within bands of similar sales, in parallel; a band's
+    running sum starts from the total of the bands above it.
     """
-    per = fact.groupBy("product_key").agg(F.sum("net_amount").alias("sales"))
-    total = per.agg(F.sum("sales").alias("_total"))
-    order = [F.col("sales").desc(), F.col("product_key").asc()]
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per.select("product_key", "sales",
-                        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                        F.sum("sales").over(w).alias("_cum"))
-    ranked = _one_row_join(ranked, total)
+    per = fact.groupBy("product_key").agg(F.sum("net_amount").alias("sales")) \
+        .withColumn("_band", F.floor(F.log2(F.col("sales").cast("double") + 1) * 16))
+    above = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # Sales of 28 digits make at most about 1,500 bands.
+    bands = per.groupBy("_band").agg(F.sum("sales").alias("_sales"), F.count(F.lit(1)).alias("_products")).select(
+        "_band", F.sum("_sales").over(Window.partitionBy()).alias("_total"),
+        F.coalesce(F.sum("_sales").over(above), _zero_sales()).alias("_sales_above"),
+        F.coalesce(F.sum("_products").over(above), F.lit(0)).alias("_products_above"))
+    w = Window.partitionBy("_band").orderBy(F.col("sales").desc(), F.col("product_key").asc())
+    ranked = per.join(F.broadcast(bands), "_band").select(
+        "product_key", "sales", "_total",
+        (F.col("_products_above") + F.row_number().over(w)).cast("int").alias("position"),
+        (F.col("_sales_above") + F.sum("sales").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .alias("_cum"))
     before = F.col("_cum") - F.col("sales")
     dec = DecimalType(38, 6)
     cls = F.when(before < F.col("_total").cast(dec) * F.lit(str(a)).cast(dec), "A") \
@@ -71,6 +77,40 @@ def basket_pairs(fact: DataFrame, min_orders: int = 2) -> DataFrame:
         .alias("lift"))
 
 
+def product_affinity_by_segment(fact: DataFrame, dim_customer: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of products bought together in a segment, with their lift there and over all segments.
+
+    A product in fewer than ``min_orders`` baskets of all segments is in no
+    qualifying pair and leaves before pairs are formed. Every order has one
+    customer and so one segment: counts over all segments are sums.
+    """
+    baskets = fact.select("order_id", "customer_key", "product_key").distinct() \
+        .join(dim_customer.select("customer_key", "segment"), "customer_key").drop("customer_key")
+    orders = baskets.groupBy("segment").agg(F.countDistinct("order_id").alias("n")) \
+        .withColumn("n_all", F.sum("n").over(Window.partitionBy()))
+    items = baskets.groupBy("segment", "product_key").agg(F.count(F.lit(1)).alias("with")) \
+        .withColumn("with_all", F.sum("with").over(Window.partitionBy("product_key"))) \
+        .where(F.col("with_all") >= min_orders)
+    kept = baskets.join(items.select("segment", "product_key"), ["segment", "product_key"], "left_semi")
+    pairs = kept.withColumnRenamed("product_key", "product_a") \
+        .join(kept.select("order_id", F.col("product_key").alias("product_b")), "order_id") \
+        .where("product_a < product_b") \
+        .groupBy("segment", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")) \
+        .withColumn("together_all", F.sum("orders_together").over(Window.partitionBy("product_a", "product_b"))) \
+        .where(F.col("orders_together") >= min_orders)
+    for side in ("a", "b"):
+        pairs = pairs.join(items.select("segment", F.col("product_key").alias(f"product_{side}"),
+                                        F.col("with").cast("double").alias(f"with_{side}"),
+                                        F.col("with_all").cast("double").alias(f"with_{side}_all")),
+                           ["segment", f"product_{side}"])
+    lift = lambda together, n, with_a, with_b: F.col(together).cast("double") * F.col(n) / (F.col(with_a) * F.col(with_b))
+    return pairs.join(orders, "segment").select(
+        "segment", "product_a", "product_b", "orders_together",
+        lift("orders_together", "n", "with_a", "with_b").alias("segment_lift"),
+        lift("together_all", "n_all", "with_a_all", "with_b_all").alias("overall_lift")) \
+        .withColumn("lift_ratio", F.col("segment_lift") / F.col("overall_lift"))
+
+
 def product_running_total(fact: DataFrame) -> DataFrame:
     """Daily sales per product and the running total to date.
 

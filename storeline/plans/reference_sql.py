@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+from storeline.plans.gold import FACT_COLUMNS
+
 STAR_SCHEMA_SQL = files("storeline.plans").joinpath("star_schema.sql").read_text(encoding="utf-8")
 
 
@@ -456,6 +458,137 @@ UNPARSEABLE_VALUES_SQL = _over_star("\nUNION ALL\n".join(
     for e, c, t, typed in _TYPED_CHECKS))
 
 # Name of each batch job -> its reference SQL.
+# The warehouse rebuilt from every file as it now stands.
+REFRESHED_STAR_SQL = STAR_SCHEMA_SQL.replace("min(source_modified_at)", "max(source_modified_at)")
+# The warehouse of the last copy of every key, from all versions of all files.
+CORRECTED_STAR_SQL = STAR_SCHEMA_SQL.replace(
+    "SELECT source_file, min(source_modified_at) AS source_modified_at", "SELECT source_file, source_modified_at").replace(
+    "GROUP BY 1)", "GROUP BY ALL)").replace(
+    "ORDER BY source_modified_at, source_file, source_row)",
+    "ORDER BY source_modified_at DESC, source_file DESC, source_row DESC)")
+
+APPLY_CORRECTIONS_SQL = CORRECTED_STAR_SQL + "\nSELECT * FROM fact_sales"
+
+FULL_REFRESH_IMPACT_SQL = f"""
+WITH old AS ({STAR_SCHEMA_SQL} SELECT * FROM fact_sales),
+now AS ({REFRESHED_STAR_SQL} SELECT * FROM fact_sales),
+compared AS (
+  SELECT coalesce(o.sales_key, n.sales_key) AS sales_key,
+    CASE WHEN o.sales_key IS NULL THEN 'added' WHEN n.sales_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{", ".join(
+        f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in FACT_COLUMNS[1:])}],
+      lambda c: c IS NOT NULL) AS differing,
+    o.net_amount AS net_before, n.net_amount AS net_after
+  FROM old o FULL JOIN now n ON o.sales_key = n.sales_key)
+SELECT sales_key, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS changed_columns,
+  net_before, net_after
+FROM compared WHERE len(differing) > 0"""
+
+MISSING_SALES_LINES_SQL = _over_star("""
+SELECT l.order_item_id, l.order_id, l.product_id,
+  CASE
+    WHEN l.order_item_id NOT IN (SELECT order_item_id FROM silver_order_lines) THEN 'line_rejected'
+    WHEN NOT EXISTS (FROM bronze_orders b WHERE b.order_id = l.order_id) THEN 'order_missing'
+    WHEN o.order_id IS NULL THEN 'order_rejected'
+    WHEN o.order_date IS NULL THEN 'order_undated'
+    WHEN NOT EXISTS (FROM bronze_customers b WHERE b.customer_id = o.customer_id) THEN 'customer_missing'
+    WHEN NOT EXISTS (FROM silver_customers s WHERE s.customer_id = o.customer_id) THEN 'customer_rejected'
+    WHEN NOT EXISTS (FROM bronze_products b WHERE b.product_id = l.product_id) THEN 'product_missing'
+    WHEN NOT EXISTS (FROM silver_products s WHERE s.product_id = l.product_id) THEN 'product_rejected'
+    ELSE 'fact_rejected' END AS reason,
+  CAST(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * CAST(1 - l.discount AS DECIMAL(10,4)) AS DECIMAL(18,2)) AS lost_amount
+FROM dedup_lines l LEFT JOIN silver_orders o USING (order_id)
+WHERE l.order_item_id NOT IN (SELECT sales_key FROM fact_sales)""")
+
+DIM_CUSTOMER_HISTORY_SQL = _over_star("""
+, copies AS (
+  SELECT *, row(first_name, last_name, email, city, country, signup_date, segment)::VARCHAR AS attributes
+  FROM typed_customers WHERE customer_id IS NOT NULL AND segment IN ('Retail', 'Premium')
+  QUALIFY row_number() OVER (PARTITION BY customer_id, source_modified_at ORDER BY source_file DESC, source_row DESC) = 1),
+starts AS (
+  SELECT * FROM copies
+  QUALIFY lag(attributes) OVER (PARTITION BY customer_id ORDER BY source_modified_at) IS DISTINCT FROM attributes)
+SELECT customer_id AS customer_key, source_modified_at AS valid_from,
+  lead(source_modified_at) OVER (PARTITION BY customer_id ORDER BY source_modified_at) AS valid_to,
+  lead(source_modified_at) OVER (PARTITION BY customer_id ORDER BY source_modified_at) IS NULL AS is_current,
+  first_name, last_name, email, city, country, signup_date, segment
+FROM starts""")
+
+LIST_PRICE_AT_SALE_SQL = _over_star("""
+, copies AS (
+  SELECT product_id, unit_price AS price, CAST(source_modified_at AT TIME ZONE 'UTC' AS DATE) AS day,
+    row_number() OVER (PARTITION BY product_id ORDER BY source_modified_at, source_file, source_row) AS place
+  FROM typed_products WHERE unit_price > 0)
+SELECT *, 1 - CAST(unit_price AS DOUBLE) / CAST(list_price_then AS DOUBLE) AS reduction
+FROM (
+  SELECT f.sales_key, f.product_key, f.order_date, f.unit_price,
+    coalesce(arg_max(c.price, c.place) FILTER (c.day <= f.order_date), arg_min(c.price, c.place)) AS list_price_then,
+    arg_max(c.price, c.place) AS list_price_now
+  FROM fact_sales f JOIN copies c ON c.product_id = f.product_key
+  GROUP BY f.sales_key, f.product_key, f.order_date, f.unit_price)""")
+
+DAILY_SALES_RESTATEMENT_SQL = _over_star("""
+, known AS (
+  SELECT f.order_date, f.net_amount,
+    greatest(l.source_modified_at, o.source_modified_at, c.source_modified_at, p.source_modified_at) AS known_at
+  FROM fact_sales f JOIN silver_order_lines l ON l.order_item_id = f.sales_key
+    JOIN silver_orders o ON o.order_id = f.order_id JOIN silver_customers c ON c.customer_id = f.customer_key
+    JOIN silver_products p ON p.product_id = f.product_key),
+days AS (
+  SELECT order_date,
+    coalesce(sum(net_amount) FILTER (CAST(known_at AT TIME ZONE 'UTC' AS DATE) - order_date <= 3), 0) AS sales_at_close,
+    count(*) FILTER (CAST(known_at AT TIME ZONE 'UTC' AS DATE) - order_date <= 3) AS lines_at_close,
+    sum(net_amount) AS sales_final, count(*) AS lines_final, max(known_at) AS last_change_at
+  FROM known GROUP BY order_date)
+SELECT order_date, sales_at_close, lines_at_close, sales_final, lines_final,
+  sales_final - sales_at_close AS restated,
+  CAST(sales_final - sales_at_close AS DOUBLE) / nullif(CAST(sales_final AS DOUBLE), 0) AS restated_share,
+  last_change_at
+FROM days""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = _over_star("""
+, active AS (SELECT DISTINCT customer_key, year(order_date) * 12 + month(order_date) AS m FROM fact_sales),
+span AS (SELECT max(m) AS latest FROM active),
+states AS (
+  SELECT customer_key, moment, moment - max(m) AS idle, count(*) > 1 AS again
+  FROM (SELECT customer_key, unnest(range(first_month, latest + 1)) AS moment
+        FROM (SELECT customer_key, min(m) AS first_month FROM active GROUP BY 1), span)
+    JOIN active USING (customer_key)
+  WHERE m <= moment GROUP BY customer_key, moment),
+retention AS (
+  SELECT idle, again, h, avg(CASE WHEN a.m IS NULL THEN 0.0 ELSE 1.0 END) AS chance
+  FROM states s CROSS JOIN range(1, 13) AS ahead(h)
+    LEFT JOIN active a ON a.customer_key = s.customer_key AND a.m = s.moment + h
+  WHERE s.moment + h <= (SELECT latest FROM span) GROUP BY ALL),
+expected AS (SELECT idle, again, sum(chance) AS months FROM retention GROUP BY ALL),
+bought AS (
+  SELECT customer_key, count(DISTINCT year(order_date) * 12 + month(order_date)) AS active_months,
+    CAST(sum(net_amount) AS DOUBLE) AS sales FROM fact_sales GROUP BY 1)
+SELECT customer_key, CAST(s.idle AS INTEGER) AS idle_months, s.again AS repeat_buyer, active_months,
+  sales / active_months AS monthly_value, coalesce(e.months, 0) AS expected_months,
+  sales / active_months * coalesce(e.months, 0) AS expected_sales
+FROM bought JOIN states s USING (customer_key) LEFT JOIN expected e ON e.idle = s.idle AND e.again = s.again
+WHERE s.moment = (SELECT latest FROM span)""")
+
+PRODUCT_AFFINITY_BY_SEGMENT_SQL = _over_star("""
+, baskets AS (
+  SELECT DISTINCT f.order_id, f.product_key, c.segment FROM fact_sales f JOIN dim_customer c USING (customer_key)),
+both_segments AS (SELECT * FROM baskets UNION ALL SELECT order_id, product_key, 'all' FROM baskets),
+orders AS (SELECT segment, count(DISTINCT order_id) AS n FROM both_segments GROUP BY 1),
+items AS (SELECT segment, product_key, count(*) AS n FROM both_segments GROUP BY ALL),
+pairs AS (
+  SELECT a.segment, a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_together
+  FROM both_segments a JOIN both_segments b USING (order_id, segment) WHERE a.product_key < b.product_key GROUP BY ALL),
+lifts AS (
+  SELECT p.*, CAST(orders_together AS DOUBLE) * o.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+  FROM pairs p JOIN orders o USING (segment)
+    JOIN items a ON a.segment = p.segment AND a.product_key = product_a
+    JOIN items b ON b.segment = p.segment AND b.product_key = product_b)
+SELECT s.segment, s.product_a, s.product_b, s.orders_together, s.lift AS segment_lift, w.lift AS overall_lift,
+  s.lift / w.lift AS lift_ratio
+FROM lifts s JOIN lifts w ON w.segment = 'all' AND w.product_a = s.product_a AND w.product_b = s.product_b
+WHERE s.segment <> 'all' AND s.orders_together >= 2""")
+
 REFERENCE_SQL = {
     "dim_customer": DIM_CUSTOMER_SQL,
     "dim_product": DIM_PRODUCT_SQL,
@@ -505,4 +638,12 @@ REFERENCE_SQL = {
     "audit_row_counts": AUDIT_ROW_COUNTS_SQL,
     "expect_metrics": EXPECT_METRICS_SQL,
     "unparseable_values": UNPARSEABLE_VALUES_SQL,
+    "apply_corrections": APPLY_CORRECTIONS_SQL,
+    "full_refresh_impact": FULL_REFRESH_IMPACT_SQL,
+    "missing_sales_lines": MISSING_SALES_LINES_SQL,
+    "dim_customer_history": DIM_CUSTOMER_HISTORY_SQL,
+    "list_price_at_sale": LIST_PRICE_AT_SALE_SQL,
+    "daily_sales_restatement": DAILY_SALES_RESTATEMENT_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "product_affinity_by_segment": PRODUCT_AFFINITY_BY_SEGMENT_SQL,
 }

@@ -213,23 +213,27 @@ def report_reconciliation(fact: DataFrame) -> DataFrame:
 def report_star_coverage(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                          dim_date: DataFrame) -> DataFrame:
     """Members, used members, usage ratio and orphan fact rows for each dimension."""
-    parts = []
+    # Fact rows and members are counted by key in one grouping, with no join.
+    uses = fact.selectExpr(
+        "stack(3, 'customer', customer_key, 'product', product_key, 'date', bigint(date_key)) AS (dimension, key)") \
+        .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("fact_rows"))
+    counted = uses.select("dimension", "key", F.lit(0).alias("member"), "fact_rows")
     for name, dim, key in (("customer", dim_customer, "customer_key"),
                            ("product", dim_product, "product_key"),
                            ("date", dim_date, "date_key")):
-        members = dim.select(key)
-        used_keys = fact.select(key).distinct()
-        stats = members.agg(F.count(F.lit(1)).alias("members"))
-        used = members.join(used_keys, key, "left_semi").agg(F.count(F.lit(1)).alias("used"))
-        orphans = fact.select(key).join(members, key, "left_anti") \
-            .agg(F.count(F.lit(1)).alias("orphan_fact_rows"))
-        row = _one_row_join(_one_row_join(stats, used), orphans)
-        parts.append(row.select(F.lit(name).alias("dimension"), "members", "used",
-                                ratio("used", "members").alias("usage_ratio"), "orphan_fact_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counted = counted.unionByName(dim.select(
+            F.lit(name).alias("dimension"), F.col(key).cast("bigint").alias("key"),
+            F.lit(1).alias("member"), F.lit(0).cast("bigint").alias("fact_rows")))
+    keys = counted.groupBy("dimension", "key").agg(
+        F.sum("member").alias("members"), F.sum("fact_rows").alias("fact_rows"))
+    # An empty dimension that no fact row uses still has its row.
+    names = fact.sparkSession.createDataFrame([("customer",), ("product",), ("date",)], "dimension string")
+    return names.join(keys, "dimension", "left").groupBy("dimension").agg(
+        F.coalesce(F.sum("members"), F.lit(0)).cast("bigint").alias("members"),
+        F.coalesce(F.sum(F.when(F.col("fact_rows") > 0, F.col("members"))), F.lit(0)).cast("bigint").alias("used"),
+        F.coalesce(F.sum(F.when(F.col("members") == 0, F.col("fact_rows"))), F.lit(0)).cast("bigint")
+        .alias("orphan_fact_rows")) \
+        .select("dimension", "members", "used", ratio("used", "members").alias("usage_ratio"), "orphan_fact_rows")
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storeline.functions import (
     clean_text, lower_clean, parse_decimal, parse_int, parse_iso_date, title_case,
 )
-from storeline.operators.dedup import ARRIVAL_ORDER, first_arrival
+from storeline.operators.dedup import ARRIVAL_ORDER, first_arrival, last_arrival
 from storeline.operators.expectations import enforce
 from storeline.plans.entities import ENTITIES
 from storeline.plans.rules import SILVER_RULES
@@ -86,17 +86,17 @@ def output_columns(entity: str) -> list[str]:
     return [c for c, _ in ENTITIES[entity].source_columns] + list(_LINEAGE_OUT)
 
 
-def deduplicated(bronze: DataFrame, entity: str) -> DataFrame:
-    """Typed rows, first arrival per key, before the rules.
+def deduplicated(bronze: DataFrame, entity: str, latest: bool = False) -> DataFrame:
+    """Typed rows, first arrival per key (or last, if ``latest``), before the rules.
 
     Typing is a row-wise function that does not touch the key or the arrival
-    order, so the first arrival is chosen on the landed text and only the
+    order, so the arrival is chosen on the landed text and only the
     surviving rows are typed, after the shuffle, in parallel.
     """
     e = ENTITIES[entity]
     rows = bronze.select(*e.column_names, "ingested_at", *ARRIVAL_ORDER)
-    first = first_arrival(rows, [e.key], ARRIVAL_ORDER)
-    return typed_rows(first, entity).select(*output_columns(entity))
+    chosen = (last_arrival if latest else first_arrival)(rows, [e.key], ARRIVAL_ORDER)
+    return typed_rows(chosen, entity).select(*output_columns(entity))
 
 
 def silver_rows(bronze: DataFrame, entity: str, observation: Observation | None = None) -> DataFrame:
