@@ -77,6 +77,20 @@ class Storage:
             df = df.where(F.col("batch") < before_batch)
         return df.drop("batch")
 
+    # tables kept per refresh -----------------------------------------------------
+    def write_refresh(self, df: DataFrame, layer: str, name: str, started: dt.datetime) -> None:
+        """Add one refresh's rows beside those of earlier refreshes."""
+        df.write.parquet(f"{self.table(layer, name)}/refresh={started:%Y%m%dT%H%M%S%f}")
+
+    def read_latest_refresh(self, layer: str, name: str) -> DataFrame | None:
+        """The rows of the latest refresh, or None before the first."""
+        path = self.table(layer, name)
+        df = read_if_written(self.spark, f"{path}/refresh=*", path)
+        if df is None:
+            return None
+        latest = df.agg(F.max("refresh")).first()[0]
+        return df.where(F.col("refresh") == latest).drop("refresh")
+
     # snapshots ---------------------------------------------------------------------
     def publish(self, df: DataFrame, name: str, properties: dict[str, str], comment: str,
                 database: str | None = None) -> str:

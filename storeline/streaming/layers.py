@@ -10,9 +10,9 @@ Silver deduplication ("first arrival per key wins, permanently") keeps its
 memory in a key registry table: the keys each micro-batch claimed. A
 micro-batch picks the first arrival of each key among its own rows, then
 removes keys claimed by earlier micro-batches. The registry is probed with
-the micro-batch's keys (a semi join whose small side, the batch, adaptive
-execution broadcasts), so an update costs a scan of the registry's key
-column and never a shuffle of it.
+the micro-batch's keys, which are broadcast once their size is checked. An
+update then costs a scan of the registry's key column, not a shuffle of it;
+only a batch with too many keys, such as a first load, is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from storeline.operators.dedup import ARRIVAL_ORDER, first_arrival
 from storeline.operators.expectations import RuleSet, enforce, observed_metrics, rejected_rows
+from storeline.operators.joins import broadcast_if_small
 from storeline.plans import silver
 from storeline.plans.entities import Entity
 from storeline.plans.rules import SILVER_RULES
@@ -105,7 +106,8 @@ def silver_batch(spark: SparkSession, storage: Storage, entity: Entity, batch: D
     candidates = first_arrival(rows, [key], ARRIVAL_ORDER)
     registry = storage.read_appended("state", f"{entity.name}_keys", before_batch=batch_id)
     if registry is not None:
-        seen = registry.join(candidates.select(key), key, "left_semi")
+        batch_keys = broadcast_if_small(batch.select(key).distinct())
+        seen = registry.join(batch_keys, key, "left_semi")
         candidates = candidates.join(seen, key, "left_anti")
     typed = silver.typed_rows(candidates, entity.name).persist()
     try:

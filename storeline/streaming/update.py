@@ -10,13 +10,14 @@ new checkpoints and tables, rebuilt from the files as they now stand.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators.expectations import RuleViolation, observed_metrics
+from storeline.operators.expectations import RuleViolation, observed_metrics, rejected_rows
 from storeline.plans import gold
 from storeline.plans.entities import ENTITIES
 from storeline.plans.rules import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
@@ -74,7 +75,8 @@ def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | N
     """Rebuild the four gold tables from all silver rows and publish each on success.
 
     The dimensions are read back from their published snapshots for the
-    fact, so the fact always agrees with the dimensions readers see.
+    fact, so the fact always agrees with the dimensions readers see. Rule
+    counts and the fact's rejected rows are kept for every refresh.
     """
     db = f"{database_prefix}gold" if database_prefix is not None else None
     customers = silver_table(storage, "customers")
@@ -90,6 +92,7 @@ def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | N
             storage.read_published("dim_product"), storage.read_published("dim_date"), o)),
     ]
     failures = []
+    started = dt.datetime.now(dt.timezone.utc)
     for name, ruleset, build in builds:
         obs = Observation(f"{name}_{storage.generation}")
         props, comment = GOLD_TABLES[name]
@@ -99,8 +102,12 @@ def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | N
             failures.append((name, exc))
             continue
         metrics = spark.createDataFrame(observed_metrics(ruleset, obs.get), METRICS_SCHEMA)
-        metrics.coalesce(1).write.mode("overwrite").parquet(
-            f"{storage.table('quality', 'gold_metrics_' + name)}")
+        storage.write_refresh(metrics.coalesce(1), "quality", f"gold_metrics_{name}", started)
+        if name == "fact_sales":
+            joined = gold.fact_sales_joined(lines, orders, *(storage.read_published(d) for d in list(GOLD_TABLES)[:3]))
+            # Filtered first, so that only the rejected lines are joined.
+            rejected = rejected_rows(joined.where(~FACT_SALES.drop_ok()), FACT_SALES, "sales_key")
+            storage.write_refresh(rejected, "quarantine", name, started)
     if failures:
         name, exc = failures[0]
         raise RuleViolation(f"gold refresh of {name} failed: {exc}") from exc
@@ -132,10 +139,9 @@ def stored_metrics(spark: SparkSession, storage: Storage) -> DataFrame:
         if df is not None:
             parts.append(df)
     for name in GOLD_TABLES:
-        try:
-            parts.append(spark.read.parquet(storage.table("quality", "gold_metrics_" + name)))
-        except Exception:  # not refreshed yet
-            pass
+        df = storage.read_latest_refresh("quality", f"gold_metrics_{name}")
+        if df is not None:
+            parts.append(df)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -118,3 +118,45 @@ def test_tables_are_registered_with_properties(spark, updated):
     assert spark.table("stream_test_silver.orders").count() == silver.count()
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES stream_test_bronze.customers").collect()}
     assert props["quality"] == "bronze" and props["source_format"] == "csv"
+
+
+def test_rule_counts_and_rejected_lines_are_kept_per_refresh(spark, updated):
+    _, store, _, _ = updated
+    storage = Storage.current(spark, store)
+    kept = spark.read.parquet(storage.table("quality", "gold_metrics_fact_sales"))
+    assert kept.select("refresh").distinct().count() >= 2
+    price = storage.read_latest_refresh("quality", "gold_metrics_fact_sales").where("rule = 'precio_fact_positivo'").first()
+    assert price.failed == 1
+    rejected = storage.read_latest_refresh("quarantine", "fact_sales")
+    assert {r.row_key: r.failed_rules for r in rejected.collect()} == {
+        1003: ["descuento_fact_en_rango", "monto_total_no_negativo"], 1009: ["precio_fact_positivo"]}
+
+
+def test_full_refresh_reads_files_as_they_stand(spark, updated):
+    """Runs after the re-upload above, whose added row now counts, in the named tables too."""
+    landing, store, _, _ = updated
+    old = Storage.current(spark, store)
+    incremental_update(spark, landing, store, full_refresh=True, database_prefix="stream_test_")
+    new = Storage.current(spark, store)
+    assert new.generation != old.generation
+    assert old.read_appended("silver", "customers").where("customer_id = 9").isEmpty()
+    assert new.read_appended("silver", "customers").where("customer_id = 9").count() == 1
+    assert _rows(spark.table("stream_test_silver.customers").drop("batch")) == _rows(new.read_appended("silver", "customers"))
+
+
+def test_an_unreadable_key_registry_stops_the_update(spark, updated):
+    landing, store, _, _ = updated
+    storage = Storage.current(spark, store)
+    before = storage.read_appended("silver", "customers").count()
+    registry = storage.table("state", "customers_keys") + "/batch=0000000000"
+    for name in os.listdir(registry):
+        if name.endswith(".parquet"):
+            # Deliberately broken content, made up for this test.
+            with open(os.path.join(registry, name), "wb") as f:
+                f.write(b"not a parquet file")
+            os.path.exists(crc := os.path.join(registry, f".{name}.crc")) and os.remove(crc)
+    with open(os.path.join(landing, "landing", "customers", "c9.csv"), "w", encoding="utf-8") as f:
+        f.write(ENTITIES["customers"].header + "\n1,ana,again,ana@example.com,lima,peru,2023-01-01,Retail\n")
+    with pytest.raises(Exception, match="customers_keys|Parquet|parquet"):
+        incremental_update(spark, landing, store)
+    assert storage.read_appended("silver", "customers").count() == before
