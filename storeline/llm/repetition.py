@@ -30,13 +30,16 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 class RepetitionLimits:
     """Least words a text needs; window length and percentage of words in repeated
     windows; and, for maximal repeats of at least ``min_repeat`` words, the percentage
-    of words they may cover and the longest one allowed."""
+    of words they may cover and the longest one allowed.
+
+    Clean texts repeat phrases and standard lines of up to 13 words, which the window rule
+    limits. Longer repeats are pasted passages, and less of them is allowed."""
     min_words: int = 10
     window: int = 5
     max_window_percent: int = 20
-    min_repeat: int = 8
-    max_covered_percent: int = 20
-    max_repeat: int = 200
+    min_repeat: int = 16
+    max_covered_percent: int = 10
+    max_repeat: int = 50
 
 
 def longest_repeats(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:

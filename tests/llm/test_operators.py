@@ -103,6 +103,19 @@ def test_repetition_figures(spark):
     assert keep_good_texts(documents(spark, texts)).columns == documents(spark, []).columns
 
 
+def test_pasted_passages_are_rejected(spark):
+    def text(n_words, *passages):
+        """Distinct words in which each passage of the given length stands twice."""
+        parts = [[f"p{k}x{i}" for i in range(length)] for k, length in enumerate(passages)]
+        rest = [f"w{i}" for i in range(n_words - 2 * sum(passages))]
+        return " ".join(word for part in parts for word in [*part, rest.pop(), *part, rest.pop()]) + " " + " ".join(rest)
+
+    texts = [text(1600, 150), text(1000, 40, 40), text(2000, 60), text(140, 13), text(1000, 40)]
+    found = {r.doc_id: r for r in judge_repetition(documents(spark, texts)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [found[i].kept for i in range(5)] == [False, False, False, True, True]
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), "en", source, "x", "y")
             for i, source in enumerate(["a"] * 4000 + ["b"] * 900 + ["c"] * 50 + [None] * 500)]
