@@ -9,7 +9,9 @@ an entity in several different contexts whose ratio exceeds the threshold are
 marked wherever they occur, and ``sanitised_texts`` removes them or puts a
 general expression in their place.
 
-Copies of a passage are one context, so duplicated pages disclose nothing new.
+Copies of a passage are one context, and texts that are equal but for white space
+count once for words and entities, so duplicated pages disclose nothing new and
+hide nothing. Only the size of the corpus counts every document.
 
 Defined results: null counts as an empty text. Spans count code points from 0,
 ends exclusive; those of different kinds may overlap, and words inside an
@@ -99,35 +101,42 @@ def _as_spans(found: Column, kind: str, rank: int) -> Column:
 
 
 def protected_entities(documents: DataFrame) -> DataFrame:
-    """``doc_id, entities, contexts``: the spans of every document and the text around each."""
+    """``doc_id, text_key, entities, contexts``: the spans of every document and the text around each."""
     text = F.coalesce("text", F.lit(""))
     around = F.transform("entities", lambda e: F.concat_ws(
         " ", F.substring(text, F.greatest(e["begin"] - CONTEXT, F.lit(0)).cast("int") + 1,
                          F.least(e["begin"], F.lit(CONTEXT)).cast("int")),
         F.substring(text, e["end"].cast("int") + 1, F.lit(CONTEXT))))
     return documents.select("doc_id", "text", _entity_spans(text).alias("entities")).select(
-        "doc_id", "entities", around.alias("contexts"))
+        "doc_id", _text_key().alias("text_key"), "entities", around.alias("contexts"))
+
+
+def _text_key() -> Column:
+    """Equal for copies of a text, whatever their white space."""
+    return F.xxhash64(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", ""))
 
 
 def disclosing_words(documents: DataFrame, entities: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
     """``word, ratio`` for the words that disclose an entity, with the documents that hold them (``doc_id``)."""
     near = (entities.where(F.size("entities") > 0)
-            .select("doc_id", F.explode(F.arrays_zip("entities", "contexts")).alias("found"))
-            .select("doc_id", F.lower("found.entities.value").alias("entity"), F.col("found.contexts").alias("context")))
-    near_words = near.select("doc_id", "entity", "context", F.explode(F.array_distinct(_words(F.col("context")))).alias("word"))
-    known = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_contexts"))
-    pairs = (near_words.select("entity", "context", "word").distinct()
-             .groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts))
+            .select("text_key", F.explode(F.arrays_zip("entities", "contexts")).alias("found"))
+            .select("text_key", F.lower("found.entities.value").alias("entity"), F.col("found.contexts").alias("context")))
+    near_words = near.select("text_key", "entity", "context", F.explode(F.array_distinct(_words(F.col("context")))).alias("word"))
+    known = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    pairs = (near_words.groupBy("entity", "word")
+             .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("together"))
+             .where(F.col("contexts") >= min_contexts).drop("contexts"))
     # A word is in at least as many texts as it is near entities in. That alone rules out common
     # words, whose texts then needn't be listed.
-    least_texts = near_words.select("doc_id", "word").distinct().groupBy("word").agg(F.count("*").alias("word_texts"))
+    least_texts = near_words.select("text_key", "word").distinct().groupBy("word").agg(F.count("*").alias("word_texts"))
     total = written(documents.agg(F.count("*").alias("texts")), "text-count")
     pairs = pairs.join(known, "entity").join(F.broadcast(total))
     pairs = written(pairs.join(least_texts, "word").where(_ratio() > threshold).drop("word_texts"), "entity-words")
     words = pairs.select("word").distinct()
     holders = written(documents.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
                       .join(words, "word", "left_semi"), "word-holders")
-    spread = holders.groupBy("word").agg(F.count("*").alias("word_texts"))
+    spread = (holders.join(entities.select("doc_id", "text_key"), "doc_id").select("word", "text_key").distinct()
+              .groupBy("word").agg(F.count("*").alias("word_texts")))
     telling = (pairs.join(spread, "word").groupBy("word").agg(F.max(_ratio()).alias("ratio"))
                .where(F.col("ratio") > threshold))
     return holders.join(telling, "word")
@@ -136,8 +145,8 @@ def disclosing_words(documents: DataFrame, entities: DataFrame, threshold: float
 def _ratio() -> Column:
     """log p(entity | word) against the information content of the entity, -log p(entity)."""
     given = F.log(F.least(F.col("together") / F.col("word_texts"), F.lit(1.0)))
-    content = F.log(F.col("texts") / F.col("entity_contexts"))
-    return F.when(F.col("texts") > F.col("entity_contexts"), 1 + given / content).otherwise(0.0)
+    content = F.log(F.col("texts") / F.col("entity_texts"))
+    return F.when(F.col("texts") > F.col("entity_texts"), 1 + given / content).otherwise(0.0)
 
 
 def _words(text: Column) -> Column:

@@ -189,6 +189,18 @@ def test_personal_data_and_disclosing_words(spark):
     assert clean[6] == "We met [TERM], once"
 
 
+def test_copies_hide_no_disclosing_words(spark):
+    # Made-up notes: the name stands beside one address only, and one of the notes has many copies.
+    texts = [f"{start} Zorblatt wrote from x.y@mail.example.com {end}" for start, end in
+             [("yesterday", "again"), ("perhaps", "twice"), ("nobody saw that", "at noon")]]
+    texts += [texts[0].replace(" ", " " * (1 + i % 3)) for i in range(40)]
+    texts += [f"filler number {i} wrote again" for i in range(300)]
+    found = find_personal_data(documents(spark, texts), threshold=0.9, min_contexts=3).collect()
+    terms = {r.doc_id: [texts[r.doc_id][s.begin:s.end] for s in r.spans if s.kind == "term"] for r in found}
+    assert all("Zorblatt" in terms[i] and "wrote" not in terms[i] for i in range(43))
+    assert not any(terms[i] for i in range(43, 343))
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "no scheme", "https://A.Example.NET/en/1?x=1", "http://b.net/de/", "http://c.example.com/de/3",
             "ftp://example.org/fr/x#y", "http://example.com/en/1", "http://notnet/en/"]
