@@ -5,8 +5,8 @@ Three patterns find the known forms: values assigned to names such as
 models add the rest: one of random strings, one of ordinary identifiers. Both
 are trained from the corpus: the samples of random strings are what the
 patterns find, those of identifiers are its ordinary words, all cut at
-punctuation. A long string with a digit is a secret if the random model makes
-it clearly more likely than the ordinary one.
+punctuation, with paths and compounds kept whole. A long string with a digit is
+a secret if the random model makes it clearly more likely than the ordinary one.
 
 Defined results: null counts as an empty text. Spans count code points from 0,
 ends exclusive; spans of different kinds may overlap. Where the corpus has no
@@ -29,10 +29,13 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
-# Strings long enough to judge. Path and sentence punctuation ends them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+_=])(?=[A-Za-z+_=]*[0-9])[A-Za-z0-9+_=]{20,}")
+# Strings long enough to judge. Keys may hold slashes and hyphens, as paths do; PART ends at them.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+PART = re.compile(r"(?<![A-Za-z0-9+_=])(?=[A-Za-z+_=]*[0-9])[A-Za-z0-9+_=]{20,}")
+# Words, numbers, and paths and compounds of them.
+ORDINARY = re.compile(r"(?<!\S)(?=[^\s.,]{4})/?(?:[A-Za-z]+|[0-9]{1,8})(?:[/_-]+(?:[A-Za-z]+|[0-9]{1,8}))*/?(?![^\s.,])")
 
-SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+_="
+SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+_=/-"
 _CODES = np.full(128, len(SYMBOLS), np.int64)
 _CODES[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
 Span = tuple[str, int, int]
@@ -56,7 +59,9 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, random: list[str], ordinary: list[str], threshold: float) -> RandomnessModel:
-        return cls(_transitions(random) - _transitions(ordinary), threshold)
+        # Known secrets may be of few forms. Others are as random in the other case and with other symbols.
+        known = np.exp(_transitions(random + [string.swapcase() for string in random]))
+        return cls(np.log((known + 1 / len(SYMBOLS)) / 2) - _transitions(ordinary), threshold)
 
     def score(self, string: str) -> float:
         codes = _CODES[np.frombuffer(string.encode("ascii"), np.uint8)]
@@ -83,9 +88,9 @@ def labelled_strings(documents: DataFrame, per_label: int) -> tuple[list[str], l
                 if not text:
                     continue
                 for _, start, end in known_secrets(text):
-                    random.add(re.split(r"[^A-Za-z0-9+_]+", text[start:end].rstrip("=\"'"))[-1])
+                    random.add(re.split(r"[^A-Za-z0-9+/_-]+", text[start:end].rstrip("=\"'"))[-1])
                 if len(ordinary) < ordinary_left:
-                    ordinary.update(re.findall(r"(?<![^\s])[A-Za-z][A-Za-z_]{3,}(?![^\s.,])", text[:100_000]))
+                    ordinary.update(ORDINARY.findall(text[:100_000]))
             ordinary -= random
             ordinary_left = max(0, ordinary_left - len(ordinary))
             rows = [(s, True) for s in random if len(s) >= 12] + [(s, False) for s in sorted(ordinary)]
@@ -103,11 +108,16 @@ def labelled_strings(documents: DataFrame, per_label: int) -> tuple[list[str], l
 
 def random_strings(text: str, model: RandomnessModel, known: list[Span]) -> list[Span]:
     """Spans that look random and that no known form covers."""
+    def is_secret(start: int, end: int) -> bool:
+        return all(end <= s or start >= e for _, s, e in known) and model.score(text[start:end]) > model.threshold
+
     found = []
     for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        if all(end <= s or start >= e for _, s, e in known) and model.score(match[0]) > model.threshold:
-            found.append(("random", start, end))
+        spans = [match.span()]
+        if not is_secret(*spans[0]):
+            # A key may end a path or stand beside a known form.
+            spans = [part.span() for part in PART.finditer(text, *match.span()) if is_secret(*part.span())]
+        found += [("random", *span) for span in spans]
     return found
 
 

@@ -174,6 +174,22 @@ def test_secrets_and_random_strings(spark):
     assert not any(found[i] for i in range(60, 64))
 
 
+def test_bare_keys_with_slashes_and_hyphens(spark):
+    # Made-up keys, none of them in use anywhere.
+    rng = random.Random(5)
+    hexes = ["".join(rng.choices("0123456789abcdef", k=24)) for _ in range(60)]
+    syllables = ["an", "ter", "lo", "mi", "sel", "ro", "kab", "qui", "vex", "zor", "dum", "fly", "wig", "hop", "jet", "cyn"]
+    words = ["".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(9000)]
+    words = [word.capitalize() if i % 3 == 0 else word for i, word in enumerate(words)]
+    learned = [f"{' '.join(words[i * 150:i * 150 + 150])} {words[i]}/{words[i + 1]}-{2000 + i} token={h}" for i, h in enumerate(hexes)]
+    keys = ["q7Rk/Zp2Xv9/Tb4Lw8s/Ny1Gd", "3F2B8C1D-9A4E-4C7B-B1D2-7E5F60A8C9D3", "Xk39vQz7Lw2pRt8sYb4n"]
+    paths = ["miloter/selroan/anterlo-2024/rosello", "selmi-teran-loro-12-anmilo", "2024-01-02/2024-01-05"]
+    texts = learned + [f"see {string} there" for string in keys + paths] + [f"miloter/selroan/{keys[2]}"]
+    found = {r.doc_id: [texts[r.doc_id][s.begin:s.end] for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    assert [found[60 + i] for i in range(6)] == [[keys[0]], [keys[1]], [keys[2]], [], [], []]
+    assert keys[2] in found[66][0]
+
+
 def test_personal_data_and_disclosing_words(spark):
     texts = [f"note {i} {i * 7} Zorblatt called x.y@mail.example.com about item {'abcdefgh'[i]}" for i in range(6)]
     texts += ["We met Zorblatt, once", "at 10.0.0.255 or 10.0.0.256 +1 (555) 010-9999 4111 1111 1111 1111", None, ""]
