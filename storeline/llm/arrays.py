@@ -70,8 +70,9 @@ class Words:
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    space = IS_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> Words:
+    """Maximal runs of bytes that ``between`` (one flag per byte value) doesn't mark."""
+    space = between[data]
     begins, finishes = ~space, ~space
     begins[1:] &= space[:-1]
     finishes[:-1] &= space[1:]

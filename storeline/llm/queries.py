@@ -17,7 +17,9 @@ from storeline.llm.disclosure import find_personal_data
 from storeline.llm.exact_copies import exact_copies
 from storeline.llm.language import identify_languages
 from storeline.llm.mixture import mix_sources
+from storeline.llm.quality import score_quality
 from storeline.llm.repetition import judge_repetition
+from storeline.llm.search import search
 from storeline.llm.secret_scan import find_secrets
 from storeline.llm.similarity import similar_texts
 from storeline.llm.token_counts import over_limit
@@ -100,3 +102,18 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, and words that disclose it."""
     return span_digests(find_personal_data(documents(spark, data_dir)), ("email", "ip", "card", "phone"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones."""
+    quarter = lambda: F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(quarter() != 2)
+    labelled = docs.join(labels, "doc_id").select("text", F.col("quality").alias("label"))
+    return score_quality(docs, labelled).select(
+        "doc_id", (quarter() == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
