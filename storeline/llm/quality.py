@@ -12,9 +12,9 @@ Tokens are runs of letters, of digits, or of other visible characters, hashed
 to ``BUCKETS`` buckets. That bounds the vector table, which every task holds.
 
 Defined results: a null or empty text has a vector of zeros and is scored like
-any other. Labels other than 0 and 1 are ignored. If the labelled rows have one
-label only, every score is that label's smoothed share; without any it is 0.5.
-Repeated rows get equal scores.
+any other. Labels other than 0 and 1 are ignored; of an id's different labels the
+higher one counts. If the labelled rows have one label only, every score is that
+label's smoothed share; without any it is 0.5. Repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -193,25 +193,26 @@ def _pooler(vectors: np.ndarray) -> Callable:
     return pool
 
 
-def labelled_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` distinct pairs ``text, label``, chosen by a threshold on their hash; all, if there are fewer."""
-    known = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    known = known.withColumn("key", F.xxhash64("text", "label"))
+def labelled_sample(labels: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the labelled ids, chosen by a threshold on their hash; all, if there are fewer."""
+    known = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     total = known.count()
     if total > rows:
         # Hashes are spread evenly over all 64-bit numbers.
-        known = known.where(F.col("key") < int(-2**63 + 2**64 * (rows / total)))
-    return known.groupBy("key").agg(F.first("text").alias("text"), F.first("label").alias("label"))
+        known = known.where(F.xxhash64("doc_id") < int(-2**63 + 2**64 * (rows / total)))
+    return known
 
 
-def score_quality(documents: DataFrame, labelled: DataFrame, training_rows: int = 20_000) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
     """``doc_id, score`` of every document: how likely its label is 1.
 
-    ``labelled`` holds ``text, label``. About ``training_rows`` of its rows train
+    ``labels`` holds ``doc_id, label``. About ``training_rows`` of its ids train
     the network; word vectors are learned from all documents.
     """
     vectors = word_vectors(documents)
-    rows = (labelled_sample(labelled, training_rows).mapInArrow(_pooler(vectors), "label int, means array<double>")
+    # The sample's size is bounded, so it goes to the texts and not the texts to it.
+    sample = documents.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, training_rows)), "doc_id")
+    rows = (sample.mapInArrow(_pooler(vectors), "label int, means array<double>")
             .toPandas().sort_values(["label", "means"], key=lambda c: c if c.name == "label" else c.map(tuple)))
     labels = rows["label"].to_numpy(np.float64)
     mixed = np.random.default_rng(1).permutation(len(rows))

@@ -112,8 +112,6 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the labelled ones."""
     quarter = lambda: F.crc32(F.col("doc_id").cast("string")) % 4
-    docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(quarter() != 2)
-    labelled = docs.join(labels, "doc_id").select("text", F.col("quality").alias("label"))
-    return score_quality(docs, labelled).select(
+    return score_quality(documents(spark, data_dir), labels.select("doc_id", F.col("quality").alias("label"))).select(
         "doc_id", (quarter() == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

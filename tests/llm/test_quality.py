@@ -25,7 +25,7 @@ def test_held_out_quality(spark, data_root):
 def test_scores_of_odd_rows(spark):
     texts = ODD + ["plain words make a text", "### $$$ | |"] * 30 + ["word " * 100_000]
     docs = documents(spark, texts)
-    labelled = docs.select("text", F.when(F.col("text").contains("#"), 0).when(F.col("text").contains("plain"), 1).alias("label"))
+    labelled = docs.select("doc_id", F.when(F.col("text").contains("#"), 0).when(F.col("text").contains("plain"), 1).alias("label"))
     scores = {row.doc_id: row.score for row in score_quality(docs, labelled).collect()}
     assert sorted(scores) == list(range(len(texts))) and all(0 <= score <= 1 for score in scores.values())
     assert scores[len(ODD)] > 0.7 > 0.3 > scores[len(ODD) + 1] == pytest.approx(scores[len(ODD) + 3])
@@ -35,8 +35,8 @@ def test_scores_of_odd_rows(spark):
 
 def test_without_labels_or_documents(spark):
     docs = documents(spark, ODD)
-    unlabelled = docs.select("text", F.lit(None).cast("int").alias("label"))
+    unlabelled = docs.select("doc_id", F.lit(None).cast("int").alias("label"))
     assert {row.score for row in score_quality(docs, unlabelled).collect()} == {0.5}
-    one_label = docs.select("text", F.lit(1).alias("label"))
+    one_label = docs.select("doc_id", F.lit(1).alias("label"))
     assert all(row.score > 0.5 for row in score_quality(docs, one_label).collect())
     assert score_quality(docs.limit(0), one_label).count() == 0
