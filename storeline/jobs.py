@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from storeline.plans import audits, customers, history, products, reports
 from storeline.plans.entities import ENTITIES
 from storeline.plans.model import CorrectedModel, RefreshedModel, SalesModel
+from storeline.session import new_run_dir
 from storeline.sources.landed import read_landing_files
+from storeline.sources.tables import Storage
+from storeline.streaming.dashboard import dashboard_totals, publish_dashboard
+from storeline.streaming.update import GOLD_TABLES
 
 
 def _model(spark: SparkSession, data_dir: str) -> SalesModel:
@@ -149,6 +153,15 @@ def report_star_coverage(spark: SparkSession, data_dir: str,
     return reports.report_star_coverage(_sales(m, statuses), m.dim_customer, m.dim_product, m.dim_date)
 
 
+def dashboard_by_statuses(spark: SparkSession, data_dir: str,
+                          statuses: Sequence[str] | None = ("completado",)) -> DataFrame:
+    """Publish the fifteen dashboard datasets for orders with these statuses; rows and sales of each."""
+    model, storage = _model(spark, data_dir), Storage.current(spark, new_run_dir(spark, "dashboard"))
+    for name, (properties, comment) in GOLD_TABLES.items():
+        storage.publish(getattr(model, name), name, properties, comment)
+    return dashboard_totals(publish_dashboard(storage, statuses))
+
+
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_monthly_trend(_model(spark, data_dir).fact_sales)
 

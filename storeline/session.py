@@ -47,12 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streams keep their checkpoints there and jobs write intermediate tables
-    there, so that both survive the loss of an executor. There is no fallback
-    to a machine-local folder: the setting must name shared storage.
+    there, so that both survive the loss of an executor. Only a local session
+    may leave it unset; it then gets a temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        value = tempfile.mkdtemp(prefix="storeline-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
@@ -70,16 +73,10 @@ def ensure_shared_dir(spark: SparkSession, default: str) -> str:
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
-    """``table`` as written to the shared folder, for steps that read it many times.
-
-    Only a local session may leave the folder unset; it then gets a temporary one.
-    """
+    """``table`` as written to the shared folder, for steps that read it many times."""
     context = table.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = table.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="storeline-"))
+        context.setCheckpointDir(shared_dir(table.sparkSession))
     return table.checkpoint()
 
 

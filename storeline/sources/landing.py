@@ -1,12 +1,15 @@
-"""Streaming readers for landing folders.
+"""Landing folders: the files in them, and their rows exactly as written.
 
 Files land under ``<landing_root>/<relative path>``; the relative path is the
 row's ``source_file``. CSV files carry a header; JSON files hold one array of
 flat objects. Each file is read whole (``wholetext``), which gives every row
-its exact 1-based position in the file (``source_row``) and lets CSV values
-be bound to columns by the header's names rather than by position, so a
-file with reordered columns is still read correctly. Parsing uses Spark's
-own CSV and JSON parsers (``from_csv``, ``from_json``).
+its exact 1-based position in the file (``source_row``) and lets values be
+bound to columns by the names that the file itself gives them, whatever their
+order. Values are taken as written: a JSON number keeps all its digits.
+
+A file that can't be parsed yields no rows, only the reason, so that it can be
+set aside while other files are taken in. Fields that the schema doesn't know
+are kept beside the row, by name.
 
 The file source remembers every path it has ingested in its checkpoint and
 never reads a path twice, even when it is overwritten with a newer
@@ -28,18 +31,33 @@ from storeline.plans.entities import Entity
 # A CSV record ends at a line break outside quotes; a quote inside quotes is doubled.
 CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|"|\r(?!\n))++'
 CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Everything up to the next number outside strings, and that number.
+JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # Keep every ingested path in the source's memory (about 27,000 years).
 NEVER_FORGET = "10000000d"
 
 
-def _file_stream(spark: SparkSession, landing_root: str, entity: Entity,
-                 max_files_per_trigger: int | None) -> DataFrame:
+def _with_lineage(files: DataFrame, landing_root: str) -> DataFrame:
+    return files.select("value", _relative_path(landing_root).alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("source_modified_at"))
+
+
+def stream_files(spark: SparkSession, landing_root: str, entity: Entity,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of newly landed files: ``value`` (the whole text), ``source_file``, ``source_modified_at``."""
     reader = spark.readStream.format("text").option("wholetext", True) \
         .option("recursiveFileLookup", True).option("maxFileAge", NEVER_FORGET) \
         .option("pathGlobFilter", f"*.{entity.file_format}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(f"{landing_root.rstrip('/')}/landing/{entity.name}")
+    return _with_lineage(reader.load(f"{landing_root.rstrip('/')}/landing/{entity.name}"), landing_root)
+
+
+def read_files(spark: SparkSession, landing_root: str, entity: Entity, source_files: list[str]) -> DataFrame:
+    """The given files as they now stand, with the columns of ``stream_files``. Missing ones are left out."""
+    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True) \
+        .option("pathGlobFilter", f"*.{entity.file_format}").load(f"{landing_root.rstrip('/')}/landing/{entity.name}")
+    return _with_lineage(files.where(_relative_path(landing_root).isin(source_files)), landing_root)
 
 
 def _relative_path(landing_root: str) -> Column:
@@ -58,57 +76,50 @@ def _csv_fields(record: Column) -> Column:
         .when(x != "", x))
 
 
-def read_csv_landing(spark: SparkSession, landing_root: str, entity: Entity,
-                     schema: StructType | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of rows from newly landed CSV files of ``entity``.
+def _csv_rows(files: DataFrame, entity: Entity) -> DataFrame:
+    """Each file's rows as arrays of named values, or what is wrong with the file."""
+    files = files.withColumn("_lines", F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0)))
+    names = F.transform(_csv_fields(F.get("_lines", F.lit(0))), lambda x: F.trim(x))
+    keyless = ~F.coalesce(F.array_contains("_names", entity.key), F.lit(False))
+    return files.withColumn("_names", names).select(
+        F.when((F.size("_lines") > 0) & keyless, F.lit(f"no column {entity.key} in the header")).alias("reason"),
+        F.transform(F.slice("_lines", 2, 1 << 30), lambda line: F.transform(
+            F.arrays_zip(F.col("_names").alias("name"), _csv_fields(line).alias("value")),
+            lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))).alias("_rows"),
+        "source_file", "source_modified_at")
+
 
-    Columns: the source columns (bound by header name; ids cast to their
-    declared type), source_file, source_modified_at, source_row.
-    """
-    schema = schema or entity.source_schema()
-    files = _file_stream(spark, landing_root, entity, max_files_per_trigger).select(
-        F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0)).alias("_lines"),
-        _relative_path(landing_root).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("source_modified_at"))
-    rows = files.select(
-        F.transform(_csv_fields(F.get("_lines", F.lit(0))), lambda x: F.trim(x)).alias("_names"),
-        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"),
+def _json_rows(files: DataFrame) -> DataFrame:
+    """Each file's rows as arrays of named values, or what is wrong with the file."""
+    quoted = F.regexp_replace("value", JSON_NUMBER, '$1"$2"')
+    files = files.withColumn("_objects", F.from_json(quoted, "array<map<string,string>>"))
+    whole = F.json_array_length("value").isNotNull() & F.col("_objects").isNotNull()
+    return files.select(
+        F.when(F.trim("value") == "", None).when(~whole, "not a JSON array")
+        .when(F.exists("_objects", lambda row: row.isNull()), "not an array of objects").alias("reason"),
+        F.transform("_objects", lambda row: F.transform(F.map_entries(row), lambda x: F.struct(
+            x["key"].alias("name"), x["value"].alias("value")))).alias("_rows"),
         "source_file", "source_modified_at")
-    parsed = rows.withColumn("_values", _csv_fields(F.col("_line")))
-    out = []
-    for field in schema.fields:
-        idx = F.array_position("_names", F.lit(field.name)).cast("int")
-        raw = F.when(idx > 0, F.get("_values", idx - 1))
-        out.append(raw.try_cast(field.dataType).alias(field.name))
-    return parsed.select(*out, "source_file", "source_modified_at",
-                         (F.col("_pos") + 1).cast("int").alias("source_row"))
-
-
-def read_json_landing(spark: SparkSession, landing_root: str, entity: Entity,
-                      schema: StructType | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of rows from newly landed JSON-array files of ``entity``.
-
-    Columns: the source columns (declared schema; values bound by name),
-    source_file, source_modified_at, source_row. A file that isn't JSON stops
-    the stream with its name, so its rows are never taken for missing.
+
+
+def landed_rows(files: DataFrame, entity: Entity, schema: StructType | None = None) -> DataFrame:
+    """The rows of whole files (``value``, ``source_file``, ``source_modified_at``).
+
+    Columns: those of the schema (bound by name; ids cast to their declared
+    type), ``extra`` (other fields with a value, as ``name, value``),
+    source_file, source_modified_at, source_row, and ``reason``. A file that
+    can't be parsed has one row, with a ``reason`` and nothing else.
     """
     schema = schema or entity.source_schema()
-    unreadable = F.when(F.trim("value") != "", F.raise_error(
-        F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path"))))
-    files = _file_stream(spark, landing_root, entity, max_files_per_trigger).select(
-        F.coalesce(F.from_json("value", "array<" + schema.simpleString() + ">"), unreadable).alias("_rows"),
-        _relative_path(landing_root).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("source_modified_at"))
-    rows = files.select(F.posexplode("_rows").alias("_pos", "_r"), "source_file", "source_modified_at")
-    return rows.select(*[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields],
-                       "source_file", "source_modified_at",
-                       (F.col("_pos") + 1).cast("int").alias("source_row"))
-
-
-def read_landing(spark: SparkSession, landing_root: str, entity: Entity,
-                 schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = read_csv_landing if entity.file_format == "csv" else read_json_landing
-    return reader(spark, landing_root, entity, schema, max_files_per_trigger)
+    parsed = _csv_rows(files, entity) if entity.file_format == "csv" else _json_rows(files)
+    rows = parsed.select(
+        "reason", "source_file", "source_modified_at",
+        F.posexplode(F.when(F.col("reason").isNotNull(), F.array(F.lit(None).cast("array<struct<name:string,value:string>>")))
+                     .otherwise(F.col("_rows"))).alias("_pos", "_fields"))
+    value_of = lambda name: F.get(F.filter("_fields", lambda x: x["name"] == name), F.lit(0))["value"]
+    known = [field.name for field in schema.fields]
+    return rows.select(
+        *[value_of(field.name).try_cast(field.dataType).alias(field.name) for field in schema.fields],
+        F.filter("_fields", lambda x: ~x["name"].isin(known) & x["value"].isNotNull()).alias("extra"),
+        "source_file", "source_modified_at",
+        F.when(F.col("reason").isNull(), F.col("_pos") + 1).cast("int").alias("source_row"), "reason")

@@ -77,6 +77,13 @@ class Storage:
             df = df.where(F.col("batch") < before_batch)
         return df.drop("batch")
 
+    def next_batch(self, layer: str, name: str, first: int) -> int:
+        """The number after the last one written, or ``first``."""
+        path = self.table(layer, name)
+        written = read_if_written(self.spark, f"{path}/batch=*", path)
+        last = written.agg(F.max("batch")).first()[0] if written is not None else None
+        return first if last is None else last + 1
+
     # tables kept per refresh -----------------------------------------------------
     def write_refresh(self, df: DataFrame, layer: str, name: str, started: dt.datetime) -> None:
         """Add one refresh's rows beside those of earlier refreshes."""
@@ -165,3 +172,15 @@ def register_table(spark: SparkSession, database: str, name: str, location: str,
     else:
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' "
                   f"COMMENT '{comment}' TBLPROPERTIES ({props})")
+
+
+def described_tables(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
+    """What a reader finds under each ``(database, table)``: comment, properties and number of rows."""
+    found = []
+    for database, name in names:
+        properties = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()}
+        comment = spark.catalog.getTable(f"`{database}`.`{name}`").description
+        found.append((database, name, comment, *(properties.get(p) for p in ("quality", "source_format", "model_role", "grain")),
+                      spark.table(f"`{database}`.`{name}`").count()))
+    return spark.createDataFrame(found, "schema_name string, table_name string, comment string, quality string, "
+                                        "source_format string, model_role string, grain string, row_count bigint")

@@ -4,7 +4,11 @@ as snapshots of their own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from storeline.plans import reports
 from storeline.sources.tables import Storage
@@ -41,23 +45,40 @@ def dashboard_datasets(fact: DataFrame, dim_customer: DataFrame, dim_product: Da
     }
 
 
+def publish_dashboard(storage: Storage, statuses: Sequence[str] | None = None, database: str | None = None) -> dict[str, DataFrame]:
+    """Publish the fifteen datasets over the published gold tables and return them as published.
+
+    ``statuses`` limits them to sales whose order has one of these; None means all.
+    """
+    gold = {n: storage.read_published(n) for n in ("fact_sales", "dim_customer", "dim_product", "dim_date")}
+    fact = gold["fact_sales"] if statuses is None else gold["fact_sales"].where(F.col("status").isin(list(statuses)))
+    datasets = dashboard_datasets(fact, gold["dim_customer"], gold["dim_product"], gold["dim_date"])
+    for name, df in datasets.items():
+        storage.publish(df, name, {"quality": "gold", "model_role": "report"}, f"Dashboard dataset {name}", database)
+    return {name: storage.read_published(name) for name in datasets}
+
+
+def dashboard_totals(datasets: dict[str, DataFrame]) -> DataFrame:
+    """One row per dataset: its rows and its total sales (NULL where it has none)."""
+    columns = {"report_discount_impact": "net", "report_reconciliation": "lines_total", "report_star_coverage": None}
+    parts = []
+    for name, df in datasets.items():
+        sales = columns.get(name, "sales")
+        parts.append(df.agg(F.count("*").alias("row_count"), (F.sum(sales) if sales else F.lit(None)).cast("decimal(38,2)").alias("sales"))
+                     .select(F.lit(name).alias("dataset"), "row_count", "sales"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dashboard_refresh(spark: SparkSession, landing_root: str, storage_root: str,
-                      full_refresh: bool = False, database_prefix: str | None = None) -> DataFrame:
+                      full_refresh: bool = False, database_prefix: str | None = None,
+                      statuses: Sequence[str] | None = None) -> DataFrame:
     """Run the update, publish the fifteen datasets, and return one row per
     dataset: its name, published snapshot and row count."""
     incremental_update(spark, landing_root, storage_root, full_refresh,
                        database_prefix=database_prefix)
     storage = Storage.current(spark, storage_root)
-    gold = {n: storage.read_published(n) for n in ("fact_sales", "dim_customer", "dim_product", "dim_date")}
-    datasets = dashboard_datasets(gold["fact_sales"], gold["dim_customer"], gold["dim_product"],
-                                  gold["dim_date"])
-    db = f"{database_prefix}gold" if database_prefix is not None else None
-    for name, df in datasets.items():
-        storage.publish(df, name, {"quality": "gold", "model_role": "report"},
-                        f"Dashboard dataset {name}", db)
+    publish_dashboard(storage, statuses, f"{database_prefix}gold" if database_prefix is not None else None)
     log = spark.read.parquet(f"{storage.base}/gold/_published")
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
     latest = F.row_number().over(Window.partitionBy("table_name").orderBy(F.col("published_at").desc()))
     return log.where(F.col("table_name").isin(*DASHBOARD_DATASETS)) \
         .withColumn("_n", latest).where("_n = 1") \

@@ -28,7 +28,7 @@ from storeline.operators.joins import broadcast_if_small
 from storeline.plans import silver
 from storeline.plans.entities import Entity
 from storeline.plans.rules import SILVER_RULES
-from storeline.sources.landing import read_landing
+from storeline.sources.landing import landed_rows, read_files, stream_files
 from storeline.sources.tables import Storage, register_table
 
 METRICS_SCHEMA = "dataset string, rule string, severity string, passed bigint, failed bigint"
@@ -37,28 +37,92 @@ BY_FILE_SCHEMA = ("dataset string, rule string, severity string, source_file str
 
 
 # bronze -----------------------------------------------------------------------
+# Batches of repaired files are numbered from here on, apart from the stream's own.
+REPAIRS = 1_000_000_000
+
+
+def _with_exact_times(rows: DataFrame, file_list: DataFrame | None) -> DataFrame:
+    """Modification times to the microsecond, where the senders' list of files has them.
+
+    File systems report milliseconds at most.
+    """
+    if file_list is None:
+        return rows
+    exact = file_list.select(F.col("path").alias("source_file"), F.col("modified_at").alias("_exact"),
+                             F.date_trunc("millisecond", "modified_at").alias("source_modified_at")).distinct()
+    landed = rows.select("source_file", "source_modified_at").distinct()
+    exact = broadcast_if_small(exact.join(landed, ["source_file", "source_modified_at"], "left_semi")
+                               .groupBy("source_file", "source_modified_at").agg(F.min("_exact").alias("_exact")))
+    return rows.join(exact, ["source_file", "source_modified_at"], "left") \
+        .withColumn("source_modified_at", F.coalesce("_exact", "source_modified_at")).drop("_exact")
+
+
+def write_bronze(storage: Storage, entity: Entity, files: DataFrame, batch_id: int,
+                 schema: StructType | None = None, database: str | None = None,
+                 file_list: DataFrame | None = None) -> None:
+    """Add the rows of landed files to bronze.
+
+    Fields unknown to the schema go to ``bronze_extra``, one row per value.
+    Files that can't be parsed go to the list ``unreadable`` with the reason.
+    """
+    lineage = ["source_file", "source_modified_at", "source_row"]
+    landed = _with_exact_times(landed_rows(files, entity, schema), file_list).persist()
+    try:
+        rows = landed.where("reason is null")
+        storage.write_batch(rows.select(*entity.column_names, *lineage, F.current_timestamp().alias("ingested_at")),
+                            "bronze", entity.name, batch_id)
+        storage.write_batch(rows.select(*lineage, F.inline("extra").alias("column_name", "value")),
+                            "bronze_extra", entity.name, batch_id)
+        storage.write_batch(arrivals_by_hour(rows, entity.name), "monitor", f"arrivals_{entity.name}", batch_id)
+        storage.write_batch(landed.where("reason is not null").select("source_file", "source_modified_at", "reason"),
+                            "unreadable", entity.name, batch_id)
+    finally:
+        landed.unpersist()
+    if database:
+        register_table(storage.spark, database, entity.name, storage.table("bronze", entity.name),
+                       {"quality": "bronze", "source_format": entity.file_format},
+                       f"Raw {entity.name} as landed, with lineage", batch_id)
+
+
 def start_bronze(spark: SparkSession, storage: Storage, landing_root: str, entity: Entity,
                  schema: StructType | None = None, max_files_per_trigger: int | None = None,
-                 database: str | None = None) -> StreamingQuery:
+                 database: str | None = None, file_list: DataFrame | None = None) -> StreamingQuery:
     """Start the bronze stream of one entity (landing files -> bronze table)."""
-    stream = read_landing(spark, landing_root, entity, schema, max_files_per_trigger)
-    columns = entity.column_names + ["source_file", "source_modified_at", "source_row"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns, F.current_timestamp().alias("ingested_at"))
-        storage.write_batch(rows, "bronze", entity.name, batch_id)
-        storage.write_batch(arrivals_by_hour(rows, entity.name), "monitor",
-                            f"arrivals_{entity.name}", batch_id)
-        if database:
-            register_table(spark, database, entity.name, storage.table("bronze", entity.name),
-                           {"quality": "bronze", "source_format": entity.file_format},
-                           f"Raw {entity.name} as landed, with lineage", batch_id)
-
-    return stream.writeStream.foreachBatch(write) \
+    return stream_files(spark, landing_root, entity, max_files_per_trigger).writeStream \
+        .foreachBatch(lambda files, batch_id: write_bronze(storage, entity, files, batch_id, schema, database, file_list)) \
         .option("checkpointLocation", storage.checkpoint(f"bronze_{entity.name}")) \
         .trigger(availableNow=True).queryName(f"bronze_{entity.name}_{storage.generation}").start()
 
 
+def take_in_repaired(spark: SparkSession, storage: Storage, landing_root: str, entity: Entity,
+                     schema: StructType | None = None, database: str | None = None,
+                     file_list: DataFrame | None = None) -> None:
+    """Add files that were set aside and can be parsed now.
+
+    The stream never returns to a path, so these are read again by the list.
+    The note that a repair is done is written last; one that is cut short is
+    done again under the same number and replaces what it had written.
+    """
+    waiting = storage.read_appended("unreadable", entity.name)
+    done = storage.read_appended("repaired", entity.name)
+    if waiting is None:
+        return
+    waiting = waiting.select("source_file").distinct()
+    if done is not None:
+        waiting = waiting.join(done, "source_file", "left_anti")
+    names = [row.source_file for row in waiting.toLocalIterator()]  # damaged files are few
+    if not names:
+        return
+    files = read_files(spark, landing_root, entity, names)
+    readable = landed_rows(files, entity, schema).groupBy("source_file").agg(F.count("reason").alias("faults")).where("faults = 0")
+    names = [row.source_file for row in readable.toLocalIterator()]
+    if names:
+        number = storage.next_batch("repaired", entity.name, REPAIRS)
+        write_bronze(storage, entity, files.where(F.col("source_file").isin(names)), number, schema, database, file_list)
+        storage.write_batch(spark.createDataFrame([(name,) for name in names], "source_file string"),
+                            "repaired", entity.name, number)
+
+
 def arrivals_by_hour(rows: DataFrame, entity: str) -> DataFrame:
     """Rows per (hour of file modification time, file) in one micro-batch.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from storeline.operators.expectations import RuleViolation, observed_metrics, re
 from storeline.plans import gold
 from storeline.plans.entities import ENTITIES
 from storeline.plans.rules import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
-from storeline.sources.tables import Storage
-from storeline.streaming.layers import METRICS_SCHEMA, start_bronze, start_silver
+from storeline.sources.tables import Storage, described_tables
+from storeline.streaming.layers import METRICS_SCHEMA, start_bronze, start_silver, take_in_repaired
 
 _LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 _LOCKS_GUARD = threading.Lock()
@@ -53,10 +54,17 @@ def _run_all(queries) -> None:
 
 
 def run_bronze(spark: SparkSession, storage: Storage, landing_root: str,
-               max_files_per_trigger: int | None = None, database_prefix: str | None = None) -> None:
+               max_files_per_trigger: int | None = None, database_prefix: str | None = None,
+               file_list: DataFrame | None = None, entities: Iterable[str] = tuple(ENTITIES)) -> None:
+    """Take in repaired files, then all newly landed ones.
+
+    ``file_list`` (``path, modified_at``) gives exact modification times where senders provide them.
+    """
     db = f"{database_prefix}bronze" if database_prefix is not None else None
-    _run_all([start_bronze(spark, storage, landing_root, e, None, max_files_per_trigger, db)
-              for e in ENTITIES.values()])
+    for name in entities:
+        take_in_repaired(spark, storage, landing_root, ENTITIES[name], database=db, file_list=file_list)
+    _run_all([start_bronze(spark, storage, landing_root, ENTITIES[name], None, max_files_per_trigger, db, file_list)
+              for name in entities])
 
 
 def run_silver(spark: SparkSession, storage: Storage, database_prefix: str | None = None) -> None:
@@ -115,11 +123,11 @@ def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | N
 
 def incremental_update(spark: SparkSession, landing_root: str, storage_root: str,
                        full_refresh: bool = False, max_files_per_trigger: int | None = None,
-                       database_prefix: str | None = None) -> DataFrame:
+                       database_prefix: str | None = None, file_list: DataFrame | None = None) -> DataFrame:
     """Run one update and return the published sales fact."""
     with _update_lock(storage_root):
         storage = Storage.current(spark, storage_root, new=full_refresh)
-        run_bronze(spark, storage, landing_root, max_files_per_trigger, database_prefix)
+        run_bronze(spark, storage, landing_root, max_files_per_trigger, database_prefix, file_list)
         run_silver(spark, storage, database_prefix)
         refresh_gold(spark, storage, database_prefix)
         return storage.read_published("fact_sales")
@@ -147,3 +155,9 @@ def stored_metrics(spark: SparkSession, storage: Storage) -> DataFrame:
         out = out.unionByName(p)
     return out.groupBy("dataset", "rule", "severity").agg(
         F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
+
+
+def published_tables(spark: SparkSession, database_prefix: str = "") -> DataFrame:
+    """The twelve tables as readers find them by schema and name."""
+    return described_tables(spark, [(f"{database_prefix}{layer}", name) for layer, names in
+                                    (("bronze", ENTITIES), ("silver", ENTITIES), ("gold", GOLD_TABLES)) for name in names])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from storeline import jobs
 
 
@@ -21,3 +23,14 @@ def test_the_fact_reads_no_columns_that_only_warn_rules_need(spark, data_root):
     scanned = " ".join(re.findall(r"FileScan parquet \[([^]]*)\]", plan))
     assert "product_id" in scanned
     assert "email" not in scanned and "stock" not in scanned
+
+
+def test_dashboard_of_one_status(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    found = {row.dataset: row for row in jobs.dashboard_by_statuses(spark, folder).collect()}
+    fact = jobs.fact_sales(spark, folder)
+    sold = fact.where("status = 'completado'").agg(F.sum("net_amount")).first()[0]
+    assert len(found) == 15 and found["report_star_coverage"].sales is None
+    partial = {"report_top_customers", "report_product_ranking", "report_star_coverage"}
+    assert {row.sales for name, row in found.items() if name not in partial} == {sold}
+    assert sold < fact.agg(F.sum("net_amount")).first()[0]
