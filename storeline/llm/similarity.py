@@ -8,8 +8,9 @@ steps work with:
 2. Every set is split into more facets than its difference from a linked set
    can touch, so linked sets agree on a whole facet. The least member that
    agrees with a set on a facet is a pivot of it. A set joins the regions of
-   all its pivots, which replicates the sets on the boundary between regions,
-   unless it agrees with others on too few facets to be linked with any.
+   its first pivots, as many as it takes to meet every set that it may be linked
+   with, which replicates the sets on the boundary between regions. A set that
+   agrees with others on too few facets to be linked with any joins none.
 3. Inside a region sets are described by their difference from the pivot. Sets
    close to it are linked to it. By the triangle inequality, two other linked
    sets must share an element of these (small) differences. A large region is
@@ -135,6 +136,35 @@ def _facet_lister(width: int, percent: int) -> Callable:
     return facets
 
 
+def _shared_facets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by facet and member those whose facet has several members, with the least of these as pivot.
+
+    One pass over the rows; of the last facet only its least and latest member are kept between batches.
+    """
+    facet = latest = least = np.zeros(0, np.int64)
+    alone = False
+    for batch in batches:
+        facets = np.append(facet, batch.column("facet").to_numpy())
+        members = np.append(latest, batch.column("member").to_numpy())
+        new = np.ones(len(facets), bool)
+        new[1:] = (facets[1:] != facets[:-1]) | (members[1:] != members[:-1])
+        facets, members = facets[new], members[new]
+        if len(facets) == 0:
+            continue
+        begins = np.append(True, facets[1:] != facets[:-1])
+        pivots = members[np.maximum.accumulate(np.where(begins, np.arange(len(facets)), 0))]
+        if len(facet):
+            pivots[facets == facet[0]] = least[0]
+        shared = ~begins
+        shared[:-1] |= ~begins[1:]
+        if len(facet) and not alone:
+            shared[0] = False  # The batch before has listed it.
+        known_alone = begins[-1] and (len(facets) > 1 or len(facet) == 0 or alone)
+        facet, latest, least, alone = facets[-1:], members[-1:], pivots[-1:], bool(known_alone)
+        yield pa.RecordBatch.from_arrays([pa.array(members[shared]), pa.array(facets[shared] & 1), pa.array(pivots[shared])],
+                                         ["member", "side", "pivot"])
+
+
 def _read_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by its shingles, as the difference from an empty set."""
     for batch in text_slices(batches):
@@ -275,17 +305,18 @@ def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> Da
     profiles = written(texts.mapInArrow(_profiler(width, percent),
                                         "doc_id long, n_shingles long, member long, needed array<int>"), "profiles")
     # Texts are read again here and below: they take less room than their shingles and facets.
-    facets = texts.mapInArrow(_facet_lister(width, percent), "member long, facet long").repartition("facet")
-    shared = (facets.groupBy("facet").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
-              .where("pivot <> last").select("facet", "pivot"))
-    sharing = (facets.join(shared.hint("shuffle_hash"), "facet")
-               .groupBy("member", F.col("facet").bitwiseAND(F.lit(1)).alias("side"))
-               .agg(F.count("*").alias("n_shared"), F.collect_set("pivot").alias("pivots")))
+    shared = (texts.mapInArrow(_facet_lister(width, percent), "member long, facet long")
+              .repartition("facet").sortWithinPartitions("facet", "member")
+              .mapInArrow(_shared_facets, "member long, side long, pivot long")
+              .groupBy("member", "side").agg(F.sort_array(F.collect_list("pivot")).alias("pivots")))
     examples = profiles.groupBy("member").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
                                               F.first("needed").alias("needed"))
-    regions = written(sharing.join(examples, "member")
-                      .where(F.col("n_shared") >= F.get("needed", F.col("side").cast("int")))
-                      .select("member", "doc_id", "size", F.explode("pivots").alias("region")).distinct(), "region-members")
+    # With all facets in one order (those of no one else first, then by pivot), the first facet that two linked
+    # sets agree on comes early in both: fewer than ``needed`` others may follow it. Later ones open no region.
+    early = F.size("pivots") - F.get("needed", F.col("side").cast("int")) + 1
+    regions = written(shared.join(examples, "member").where(early > 0)
+                      .select("member", "doc_id", "size", F.explode(F.array_distinct(F.slice("pivots", F.lit(1), early))).alias("region"))
+                      .distinct(), "region-members")
     weights = regions.groupBy("region").agg(
         (F.sum("size") > REGION_ELEMENTS).alias("large"), F.count("*").alias("members")).where("members > 1")
     placed = written(regions.join(weights, "region"), "placed-members")

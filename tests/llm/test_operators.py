@@ -71,6 +71,20 @@ def test_similar_texts_finds_every_link(spark, monkeypatch, percent, width, regi
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_shared_facets_across_batches():
+    choice = random.Random(4)
+    rows = sorted((choice.randrange(40), choice.randrange(6)) for _ in range(120)) + [(99, 1)]
+    holders = defaultdict(set)
+    for facet, member in rows:
+        holders[facet].add(member)
+    expected = sorted((m, f & 1, min(held)) for f, held in holders.items() if len(held) > 1 for m in held)
+    for size in (1, 2, 3, 7, 200):
+        batches = [pa.RecordBatch.from_pydict({"member": [m for _, m in rows[k:k + size]], "facet": [f for f, _ in rows[k:k + size]]})
+                   for k in range(0, len(rows), size)]
+        found = [tuple(row.values()) for batch in similarity._shared_facets(iter(batches)) for row in batch.to_pylist()]
+        assert sorted(found) == expected
+
+
 def test_exact_copies_ignore_white_space(spark):
     texts = ODD + ["long text " * 900, "long  text " * 900, "longtext" * 900, "a b", "Ab"]
     groups = defaultdict(list)
