@@ -42,6 +42,7 @@ from storeline.llm.components import connected_components
 from storeline.llm.store import written
 
 REGION_ELEMENTS = 400_000
+SLOT_BITS = 25
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -277,6 +278,25 @@ def split_regions(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
                    .select(F.xxhash64("region", "leader").alias("region"), "member", "size", "difference"))
 
 
+def _probably_listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is among ``ids``, and a few others, found without moving any text.
+
+    Every task holds one bit for each slot that ids are hashed to. The fuller the
+    slots, the more texts pass in vain; the join that follows drops them.
+    """
+    slot = f"shiftrightunsigned(xxhash64(doc_id), {64 - SLOT_BITS})"
+    rows = (ids.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 as int)))").alias("bits")).toPandas())
+    words = np.zeros(1 << (SLOT_BITS - 6), np.int64)
+    words[rows["word"]] = rows["bits"]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array((words[slots >> 6] >> (slots & 63)) & 1 == 1)).select(["doc_id", "text"])
+    return texts.select("doc_id", "text", F.expr(slot).alias("slot")).mapInArrow(listed, texts.select("doc_id", "text").schema)
+
+
 def links_in_large_regions(level: DataFrame, percent: int) -> DataFrame | None:
     """Links ``a, b`` between the members of regions too large for a task."""
     links = None
@@ -320,7 +340,7 @@ def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> Da
     weights = regions.groupBy("region").agg(
         (F.sum("size") > REGION_ELEMENTS).alias("large"), F.count("*").alias("members")).where("members > 1")
     placed = written(regions.join(weights, "region"), "placed-members")
-    members = texts.join(placed, "doc_id").select("region", "member", "size", "text", "large")
+    members = _probably_listed(texts, placed).join(placed, "doc_id").select("region", "member", "size", "text", "large")
     links = (members.where("not large").drop("large").repartition("region").sortWithinPartitions("region")
              .mapInArrow(_region_joiner(percent, width), "a long, b long"))
     large = placed.where("large")
