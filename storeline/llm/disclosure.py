@@ -62,15 +62,21 @@ ENTITIES = (
 )
 WORD = r"(?<!\S)\p{L}[\p{L}'-]{2,40}(?=[\s.,;:!?)]|$)"
 CONTEXT = 60
+BLOCK = 200
+PART = 1000
 SPAN = "array<struct<begin: long, rank: int, end: long, kind: string, value: string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even where ``use`` names it for every element of a list."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """Places and texts of all matches: lengths of what lies between them add up to where they begin."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     steps = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")), 1, F.size(found))
-    start = F.struct(F.lit(0).cast("long").alias("at"),
-                     F.array().cast("array<struct<begin: long, end: long, value: string>>").alias("out"))
+    match_list = "array<struct<begin: long, end: long, value: string>>"
 
     def step(seen: Column, one: Column) -> Column:
         begin = seen["at"] + F.length(one["gap"])
@@ -78,7 +84,16 @@ def matches(text: Column, pattern: Column) -> Column:
         return F.struct(end.alias("at"), F.concat(seen["out"], F.array(F.struct(
             begin.alias("begin"), end.alias("end"), one["value"].alias("value")))).alias("out"))
 
-    return F.aggregate(steps, start, step, lambda seen: seen["out"])
+    def empty(at: Column) -> Column:
+        return F.struct(at.cast("long").alias("at"), F.array().cast(match_list).alias("out"))
+
+    # Adding to a list copies it, so matches are added to short lists, which are joined at the end.
+    def blocks(found: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(found), F.lit(BLOCK)), lambda first: F.slice(found, first + 1, BLOCK))
+
+    folded = F.aggregate(_once(steps, blocks), F.array(empty(F.lit(0))), lambda seen, block: F.concat(seen, F.array(
+        F.aggregate(block, empty(F.element_at(seen, -1)["at"]), step))))
+    return F.flatten(F.transform(folded, lambda block: block["out"]))
 
 
 def _entity_spans(text: Column) -> Column:
@@ -103,10 +118,20 @@ def _as_spans(found: Column, kind: str, rank: int) -> Column:
 def protected_entities(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, entities, contexts``: the spans of every document and the text around each."""
     text = F.coalesce("text", F.lit(""))
-    around = F.transform("entities", lambda e: F.concat_ws(
-        " ", F.substring(text, F.greatest(e["begin"] - CONTEXT, F.lit(0)).cast("int") + 1,
-                         F.least(e["begin"], F.lit(CONTEXT)).cast("int")),
-        F.substring(text, e["end"].cast("int") + 1, F.lit(CONTEXT))))
+
+    def piece(parts: Column, begin: Column, length: Column) -> Column:
+        """At most ``CONTEXT`` characters from ``begin`` on, without walking through the text up to there."""
+        part = F.floor(begin / PART).cast("int")
+        near = F.concat_ws("", F.get(parts, part), F.get(parts, part + 1))
+        return F.substring(near, (begin % PART).cast("int") + 1, length)
+
+    def contexts(parts: Column) -> Column:
+        return F.transform("entities", lambda e: F.concat_ws(
+            " ", piece(parts, F.greatest(e["begin"] - CONTEXT, F.lit(0)), F.least(e["begin"], F.lit(CONTEXT)).cast("int")),
+            piece(parts, e["end"], F.lit(CONTEXT))))
+
+    around = F.when(F.size("entities") > 0, _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)), contexts)) \
+        .otherwise(F.array().cast("array<string>"))
     return documents.select("doc_id", "text", _entity_spans(text).alias("entities")).select(
         "doc_id", _text_key().alias("text_key"), "entities", around.alias("contexts"))
 
