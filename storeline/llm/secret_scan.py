@@ -58,52 +58,56 @@ class RandomnessModel:
     threshold: float
 
     @classmethod
-    def fit(cls, random: list[str], ordinary: list[str], threshold: float) -> RandomnessModel:
-        # Known secrets may be of few forms. Others are as random in the other case and with other symbols.
-        known = np.exp(_transitions(random + [string.swapcase() for string in random]))
-        return cls(np.log((known + 1 / len(SYMBOLS)) / 2) - _transitions(ordinary), threshold)
+    def fit(cls, random: np.ndarray, ordinary: np.ndarray, threshold: float) -> RandomnessModel:
+        """Learn from how often each character follows each other one in random and in ordinary strings."""
+        known = np.exp(_log_chances(random))
+        return cls(np.log((known + 1 / len(SYMBOLS)) / 2) - _log_chances(ordinary), threshold)
 
     def score(self, string: str) -> float:
         codes = _CODES[np.frombuffer(string.encode("ascii"), np.uint8)]
         return float(self.ratios[codes[:-1], codes[1:]].mean())
 
 
-def _transitions(samples: list[str]) -> np.ndarray:
+def _pair_counts(strings: list[str]) -> np.ndarray:
+    """How often each character follows each other one; the last row and column stand for all other characters."""
+    size = len(SYMBOLS) + 1
+    # Pairs across strings involve the separator, which no candidate holds.
+    codes = _CODES[np.minimum(np.frombuffer("\x7f".join(strings).encode("ascii", "replace"), np.uint8), 127)]
+    return np.bincount(codes[:-1] * size + codes[1:], minlength=size * size)
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
     """Log probability of each character after each other one, smoothed by one count."""
     size = len(SYMBOLS) + 1
-    codes = _CODES[np.minimum(np.frombuffer("\x7f".join(samples).encode("ascii", "replace"), np.uint8), 127)]
-    # Pairs across samples involve the separator, which no candidate holds.
-    counts = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size) + 1.0
+    counts = counts.reshape(size, size) + 1.0
     counts[:, -1] = 1.0
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def labelled_strings(documents: DataFrame, per_label: int) -> tuple[list[str], list[str]]:
-    """Random and ordinary strings of the corpus, ``per_label`` of each at most, the same ones on every run."""
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordinary_left = per_label
+def labelled_pairs(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of characters in the random and in the ordinary strings of all texts, each string once per text."""
+    size = (len(SYMBOLS) + 1) ** 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, size), np.int64)
         for batch in batches:
-            random, ordinary = set(), set()
             for text in batch.column("text").to_pylist():
                 if not text:
                     continue
-                for _, start, end in known_secrets(text):
-                    random.add(re.split(r"[^A-Za-z0-9+/_-]+", text[start:end].rstrip("=\"'"))[-1])
-                if len(ordinary) < ordinary_left:
-                    ordinary.update(ORDINARY.findall(text[:100_000]))
-            ordinary -= random
-            ordinary_left = max(0, ordinary_left - len(ordinary))
-            rows = [(s, True) for s in random if len(s) >= 12] + [(s, False) for s in sorted(ordinary)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                              pa.array([r[1] for r in rows], pa.bool_())], ["string", "is_random"])
-
-    strings = documents.select("text").mapInArrow(sample, "string string, is_random boolean")
-    order = F.xxhash64("string"), F.col("string")
-    found = []
-    for label in (True, False):
-        chosen = strings.where(F.col("is_random") == label).select("string").distinct().orderBy(*order).limit(per_label)
-        found.append([row.string for row in chosen.collect()])
-    return found[0], found[1]
+                random = {re.split(r"[^A-Za-z0-9+/_-]+", text[start:end].rstrip("=\"'"))[-1]
+                          for _, start, end in known_secrets(text)}
+                random = [string for string in random if len(string) >= 12]
+                # Known secrets may be of few forms. Others are as random in the other case.
+                counts[0] += _pair_counts(random + [string.swapcase() for string in random])
+                counts[1] += _pair_counts(list(set(ORDINARY.findall(text)).difference(random)))
+        label, pair = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(counts[label, pair])], ["label", "pair", "n"])
+
+    rows = (documents.select("text").mapInArrow(count, "label long, pair long, n long")
+            .groupBy("label", "pair").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros((2, size), np.int64)
+    counts[rows["label"], rows["pair"]] = rows["n"]
+    return counts[0], counts[1]
 
 
 def random_strings(text: str, model: RandomnessModel, known: list[Span]) -> list[Span]:
@@ -121,13 +125,13 @@ def random_strings(text: str, model: RandomnessModel, known: list[Span]) -> list
     return found
 
 
-def find_secrets(documents: DataFrame, per_label: int = 20_000, threshold: float = 0.5) -> DataFrame:
+def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``doc_id, spans`` of every document; a span is ``kind, begin, end``.
 
-    ``per_label`` bounds the strings that each Markov model learns from.
+    ``threshold`` is the least mean log-likelihood ratio of a random string.
     """
-    random, ordinary = labelled_strings(documents, per_label)
-    model = RandomnessModel.fit(random, ordinary, threshold) if random and ordinary else None
+    random, ordinary = labelled_pairs(documents)
+    model = RandomnessModel.fit(random, ordinary, threshold) if random.any() and ordinary.any() else None
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
