@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.llm.arrays import text_slices, utf8
@@ -135,16 +135,26 @@ def train_ftrl(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 SCALE = 100.0
 
 
+def language_sample(known: DataFrame, training_rows: int) -> DataFrame:
+    """Of every language the same share of its distinct texts, but 200 at least; about ``training_rows`` in all.
+
+    Texts are chosen by a threshold on their hash, so the choice doesn't depend
+    on how the rows are dealt out.
+    """
+    known = known.withColumn("key", F.xxhash64("text", "lang"))
+    sizes = known.select("key", "lang").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    share = sizes.select("lang", "texts", F.sum("texts").over(Window.partitionBy()).alias("all")).select(
+        F.col("lang").alias("of"), F.greatest(F.lit(training_rows) / F.col("all"), F.lit(200) / F.col("texts")).alias("share"))
+    chosen = known.join(share, F.col("lang") == F.col("of")).where(F.col("key") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    return chosen.groupBy("key").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
+
+
 def fit_language_model(labelled: DataFrame, training_rows: int) -> LanguageModel | None:
-    """Learn from ``text, lang``: frequencies from all rows, weights from ``training_rows`` at most."""
+    """Learn from ``text, lang``: frequencies from all rows, weights from a sample of about ``training_rows``."""
     known = labelled.where("lang is not null and text is not null and text <> ''")
-    # Texts are chosen by a threshold on their hash, so that only chosen ones reach the driver.
-    known = known.withColumn("key", F.xxhash64("text", "lang"))
-    last = known.select("key").distinct().orderBy("key").limit(training_rows).agg(F.max("key")).first()[0]
-    if last is None:
+    sample = language_sample(known, training_rows).toPandas().sort_values("key")
+    if len(sample) == 0:
         return None
-    sample = (known.where(F.col("key") <= last).groupBy("key").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
-              .toPandas().sort_values("key"))
     total, found = document_frequencies(known)
     idf = np.log((1 + total) / (1 + found)) + 1
     languages = sorted(set(sample["lang"]))

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -249,3 +250,29 @@ def test_empty_tables(spark):
     assert similarity.similar_texts(none).count() == exact_copies(none).count() == judge_repetition(none).count() == 0
     assert mix_sources(none).count() == find_secrets(none).count() == find_personal_data(none).count() == 0
     assert identify_languages(none, F.lit(True)).count() == encode_documents(none, rank_file()).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    common = [f"the house number {i} of the street is near the river" for i in range(900)]
+    rare = [f"żółta łódź {i} płynie przez jezioro" for i in range(6)]
+    table = documents(spark, common).unionByName(documents(spark, rare, lang="pl").withColumn("doc_id", F.col("doc_id") + 1000))
+    found = {r.doc_id: r.lang_pred for r in identify_languages(table, F.lit(True), training_rows=60).collect()}
+    assert all(found[1000 + i] == "pl" for i in range(6)) and found[0] == "en"
+
+
+def test_results_do_not_depend_on_how_rows_are_dealt_out(spark):
+    texts = ODD + [f"plain words and a path docs/guide/part{i} here" for i in range(60)]
+    texts += [f"token = {hashlib.sha1(str(i).encode()).hexdigest()}" for i in range(30)]
+    table = documents(spark, texts)
+    results = [{r.doc_id: r.spans for r in find_secrets(table.repartition(n)).collect()} for n in (1, 9)]
+    assert results[0] == results[1] and results[0][len(texts) - 1]
+    languages = [{r.doc_id: r.lang_pred for r in identify_languages(table.repartition(n), F.lit(True)).collect()} for n in (1, 9)]
+    assert languages[0] == languages[1]
+
+
+def test_very_many_addresses_in_one_text(spark):
+    text = " ".join(f"user{i}@example.com" for i in range(40_000))
+    started = time.monotonic()
+    spans = find_personal_data(documents(spark, [text])).first().spans
+    assert len(spans) == 40_000 and text[spans[-1].begin:spans[-1].end] == "user39999@example.com"
+    assert time.monotonic() - started < 60
