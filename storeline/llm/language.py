@@ -145,7 +145,8 @@ def language_sample(known: DataFrame, training_rows: int) -> DataFrame:
     sizes = known.select("key", "lang").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
     share = sizes.select("lang", "texts", F.sum("texts").over(Window.partitionBy()).alias("all")).select(
         F.col("lang").alias("of"), F.greatest(F.lit(training_rows) / F.col("all"), F.lit(200) / F.col("texts")).alias("share"))
-    chosen = known.join(share, F.col("lang") == F.col("of")).where(F.col("key") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    # One row per language, of which the model holds a column of weights each.
+    chosen = known.join(F.broadcast(share), F.col("lang") == F.col("of")).where(F.col("key") / F.lit(2.0**64) + 0.5 <= F.col("share"))
     return chosen.groupBy("key").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
 
 
