@@ -60,6 +60,14 @@ def read_files(spark: SparkSession, landing_root: str, entity: Entity, source_fi
     return _with_lineage(files.where(_relative_path(landing_root).isin(source_files)), landing_root)
 
 
+def list_files(spark: SparkSession, landing_root: str, entity: Entity) -> DataFrame:
+    """The files that lie in the landing folder now: ``source_file, file_time``. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True) \
+        .option("pathGlobFilter", f"*.{entity.file_format}").load(f"{landing_root.rstrip('/')}/landing/{entity.name}")
+    return files.select(_relative_path(landing_root).alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("file_time"))
+
+
 def _relative_path(landing_root: str) -> Column:
     """The file path relative to the landing root (URI scheme and root removed)."""
     root = landing_root.rstrip("/").removeprefix("file:")

@@ -10,8 +10,14 @@ Layout under a storage root (any Hadoop-compatible path):
   refresh. Readers take the latest snapshot in the log, so they see either
   the old or the new table, never a partial one, and a failed refresh
   (which writes no log row) leaves the previous snapshot current.
+* ``rewrites/``                  - appended tables that were rewritten whole, with
+  their new folder. All tables of one rewrite change over at once, with one
+  entry in this log; the old folders stay and are listed for the owner
+  of the storage to delete.
 * ``generations/``               - full refreshes start a new generation folder
   instead of deleting anything; the latest generation is current.
+* ``erased_customers/``          - ids whose personal data was erased, kept for
+  all generations.
 
 Tables are also registered in the session catalog, one database per layer,
 with their comment and properties, so they can be queried by name.
@@ -21,13 +27,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISH_LOG_SCHEMA = ("table_name string, snapshot string, published_at timestamp, "
                       "rows bigint, properties map<string,string>, comment string")
+# Batches written outside a table's stream are numbered from here on, apart from the stream's own.
+OUTSIDE_STREAM = 1_000_000_000
+
+
+def time_stamp() -> str:
+    """The time now, as text that sorts by time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
 class Storage:
@@ -38,6 +52,7 @@ class Storage:
         self.root = root.rstrip("/")
         self.generation = generation
         self.base = f"{self.root}/{generation}"
+        self.folders = self._rewritten_folders()
 
     # generations --------------------------------------------------------------
     @classmethod
@@ -49,14 +64,13 @@ class Storage:
             generations = read_if_written(spark, log)
             latest = generations.agg(F.max("generation")).first()[0] if generations else None
         if latest is None:
-            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-            latest = f"gen-{stamp}-{uuid.uuid4().hex[:6]}"
+            latest = f"gen-{time_stamp()}-{uuid.uuid4().hex[:6]}"
             spark.createDataFrame([(latest,)], "generation string").write.mode("append").parquet(log)
         return cls(spark, root, latest)
 
     # paths ----------------------------------------------------------------------
     def table(self, layer: str, name: str) -> str:
-        return f"{self.base}/{layer}/{name}"
+        return self.folders.get((layer, name), f"{self.base}/{layer}/{name}")
 
     def checkpoint(self, name: str) -> str:
         return f"{self.base}/checkpoints/{name}"
@@ -79,10 +93,79 @@ class Storage:
 
     def next_batch(self, layer: str, name: str, first: int) -> int:
         """The number after the last one written, or ``first``."""
+        last = max(self.position(layer, name))
+        return first if last < 0 else last + 1
+
+    def position(self, layer: str, name: str) -> tuple[int, int]:
+        """The last batches that brought rows: of the table's stream, and from outside it. -1: none."""
         path = self.table(layer, name)
         written = read_if_written(self.spark, f"{path}/batch=*", path)
-        last = written.agg(F.max("batch")).first()[0] if written is not None else None
-        return first if last is None else last + 1
+        if written is None:
+            return -1, -1
+        streamed = F.col("batch") < OUTSIDE_STREAM
+        last = written.agg(F.max(F.when(streamed, F.col("batch"))), F.max(F.when(~streamed, F.col("batch")))).first()
+        return tuple(-1 if value is None else value for value in last)
+
+    def read_since(self, layer: str, name: str, position: tuple[int, int]) -> DataFrame | None:
+        """Rows of the batches after a ``position``."""
+        path = self.table(layer, name)
+        df = read_if_written(self.spark, f"{path}/batch=*", path)
+        if df is None:
+            return None
+        streamed, outside = position
+        return df.where(((F.col("batch") > streamed) & (F.col("batch") < OUTSIDE_STREAM)) |
+                        (F.col("batch") >= max(outside + 1, OUTSIDE_STREAM))).drop("batch")
+
+    # appended tables rewritten whole ---------------------------------------------
+    def _rewritten_folders(self) -> dict[tuple[str, str], str]:
+        log = read_if_written(self.spark, f"{self.base}/rewrites")
+        if log is None:
+            return {}
+        latest = log.groupBy("layer", "name").agg(F.max_by("folder", "stamp").alias("folder"))
+        return {(row.layer, row.name): row.folder for row in latest.collect()}  # one row per table
+
+    def rewrite(self, changes: dict[tuple[str, str], Callable[[DataFrame], DataFrame]]) -> list[str]:
+        """Change rows of appended tables, all at once; returns the folders left behind.
+
+        Each function takes a table's rows, ``batch`` included, and must keep
+        that column. Readers and streams see the old tables until every new
+        one is complete. A run that is cut short changes nothing.
+        """
+        stamp, written = time_stamp(), []
+        for (layer, name), change in changes.items():
+            path = self.table(layer, name)
+            rows = read_if_written(self.spark, f"{path}/batch=*", path)
+            if rows is None:
+                continue
+            folder = f"{self.base}/{layer}/{name}-{stamp}"
+            # Folders are named as write_batch names them, so that a replayed batch replaces its own.
+            change(rows).withColumn("batch", F.lpad(F.col("batch").cast("string"), 10, "0")) \
+                .write.partitionBy("batch").parquet(folder)
+            written.append((layer, name, folder, path, stamp))
+        if written:
+            self.spark.createDataFrame(written, "layer string, name string, folder string, replaced string, stamp string") \
+                .coalesce(1).write.mode("append").parquet(f"{self.base}/rewrites")
+        self.folders |= {(layer, name): folder for layer, name, folder, _, _ in written}
+        return [path for _, _, _, path, _ in written]
+
+    def last_rewrite(self) -> str:
+        """Time stamp of the last rewrite, or of the generation's start."""
+        log = read_if_written(self.spark, f"{self.base}/rewrites")
+        return log.agg(F.max("stamp")).first()[0] if log is not None else self.generation.split("-")[1]
+
+    # erased customers --------------------------------------------------------------
+    def erased_customers(self) -> DataFrame | None:
+        """``customer_id, erased_at`` of every customer whose personal data was erased."""
+        return read_if_written(self.spark, f"{self.root}/erased_customers")
+
+    def add_erased_customers(self, ids: DataFrame) -> None:
+        ids.select("customer_id", F.lit(time_stamp()).alias("erased_at")) \
+            .write.mode("append").parquet(f"{self.root}/erased_customers")
+
+    def last_erasure(self) -> str:
+        """Time stamp of the last erasure, '' if there was none."""
+        erased = self.erased_customers()
+        return (erased.agg(F.max("erased_at")).first()[0] or "") if erased is not None else ""
 
     # tables kept per refresh -----------------------------------------------------
     def write_refresh(self, df: DataFrame, layer: str, name: str, started: dt.datetime) -> None:
@@ -100,9 +183,11 @@ class Storage:
 
     # snapshots ---------------------------------------------------------------------
     def publish(self, df: DataFrame, name: str, properties: dict[str, str], comment: str,
-                database: str | None = None) -> str:
+                database: str | None = None, built_from: str = "") -> str:
         """Write a full snapshot and, only if the write succeeds, publish it.
 
+        ``built_from`` names the state of the inputs; see ``published_from``.
+
         If computing ``df`` raises (for example a fail rule), nothing is
         published and the previous snapshot stays current.
         """
@@ -112,20 +197,28 @@ class Storage:
         rows = self.spark.read.parquet(path).count()
         entry = self.spark.createDataFrame(
             [(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows,
-              properties, comment)], PUBLISH_LOG_SCHEMA)
+              {**properties, "built_from": built_from}, comment)], PUBLISH_LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.base}/gold/_published")
         if database:
             register_table(self.spark, database, name, path, properties, comment)
         return path
 
-    def published_path(self, name: str) -> str | None:
+    def _last_publication(self, name: str) -> Row | None:
         log = read_if_written(self.spark, f"{self.base}/gold/_published")
         if log is None:
             return None
-        row = log.where(F.col("table_name") == name).orderBy(F.col("published_at").desc(),
-                                                           F.col("snapshot").desc()).first()
+        return log.where(F.col("table_name") == name).orderBy(F.col("published_at").desc(),
+                                                            F.col("snapshot").desc()).first()
+
+    def published_path(self, name: str) -> str | None:
+        row = self._last_publication(name)
         return row["snapshot"] if row else None
 
+    def published_from(self, name: str) -> str | None:
+        """The state of the inputs that the current snapshot was built from."""
+        row = self._last_publication(name)
+        return row["properties"].get("built_from") if row else None
+
     def read_published(self, name: str) -> DataFrame:
         path = self.published_path(name)
         if path is None:

@@ -27,9 +27,10 @@ from storeline.operators.expectations import RuleSet, enforce, observed_metrics,
 from storeline.operators.joins import broadcast_if_small
 from storeline.plans import silver
 from storeline.plans.entities import Entity
+from storeline.plans.privacy import without_personal_data
 from storeline.plans.rules import SILVER_RULES
 from storeline.sources.landing import landed_rows, read_files, stream_files
-from storeline.sources.tables import Storage, register_table
+from storeline.sources.tables import OUTSIDE_STREAM, Storage, register_table
 
 METRICS_SCHEMA = "dataset string, rule string, severity string, passed bigint, failed bigint"
 BY_FILE_SCHEMA = ("dataset string, rule string, severity string, source_file string, "
@@ -37,11 +38,7 @@ BY_FILE_SCHEMA = ("dataset string, rule string, severity string, source_file str
 
 
 # bronze -----------------------------------------------------------------------
-# Batches of repaired files are numbered from here on, apart from the stream's own.
-REPAIRS = 1_000_000_000
-
-
-def _with_exact_times(rows: DataFrame, file_list: DataFrame | None) -> DataFrame:
+def with_exact_times(rows: DataFrame, file_list: DataFrame | None) -> DataFrame:
     """Modification times to the microsecond, where the senders' list of files has them.
 
     File systems report milliseconds at most.
@@ -64,9 +61,13 @@ def write_bronze(storage: Storage, entity: Entity, files: DataFrame, batch_id: i
 
     Fields unknown to the schema go to ``bronze_extra``, one row per value.
     Files that can't be parsed go to the list ``unreadable`` with the reason.
+    Personal data that was erased once isn't taken in again.
     """
     lineage = ["source_file", "source_modified_at", "source_row"]
-    landed = _with_exact_times(landed_rows(files, entity, schema), file_list).persist()
+    landed = with_exact_times(landed_rows(files, entity, schema), file_list)
+    if entity.name == "customers":
+        landed = without_personal_data(landed, storage.erased_customers())
+    landed = landed.persist()
     try:
         rows = landed.where("reason is null")
         storage.write_batch(rows.select(*entity.column_names, *lineage, F.current_timestamp().alias("ingested_at")),
@@ -117,7 +118,7 @@ def take_in_repaired(spark: SparkSession, storage: Storage, landing_root: str, e
     readable = landed_rows(files, entity, schema).groupBy("source_file").agg(F.count("reason").alias("faults")).where("faults = 0")
     names = [row.source_file for row in readable.toLocalIterator()]
     if names:
-        number = storage.next_batch("repaired", entity.name, REPAIRS)
+        number = storage.next_batch("repaired", entity.name, OUTSIDE_STREAM)
         write_bronze(storage, entity, files.where(F.col("source_file").isin(names)), number, schema, database, file_list)
         storage.write_batch(spark.createDataFrame([(name,) for name in names], "source_file string"),
                             "repaired", entity.name, number)

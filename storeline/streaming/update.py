@@ -1,9 +1,9 @@
 """One update of the warehouse: bronze, then silver, then gold.
 
 ``incremental_update`` ingests the file versions not yet seen into the four
-bronze tables, advances the four silver tables, and rebuilds the four gold
-tables from all silver rows, publishing each only when its refresh
-succeeds. Updates for one storage root run one at a time; a request made
+bronze tables, advances the four silver tables, and rebuilds the gold tables
+whose silver rows changed, publishing each only when its refresh succeeds. An
+update without new files changes no table. Updates for one storage root run one at a time; a request made
 while another runs waits for it. ``full_refresh`` starts a new generation:
 new checkpoints and tables, rebuilt from the files as they now stand.
 """
@@ -11,6 +11,7 @@ new checkpoints and tables, rebuilt from the files as they now stand.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 from collections import defaultdict
 from collections.abc import Iterable
@@ -28,6 +29,9 @@ from storeline.streaming.layers import METRICS_SCHEMA, start_bronze, start_silve
 _LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 _LOCKS_GUARD = threading.Lock()
 
+# The silver tables that decide what a gold table holds.
+GOLD_INPUTS = {"dim_customer": ("customers",), "dim_product": ("products",), "dim_date": ("orders",),
+               "fact_sales": tuple(ENTITIES)}
 GOLD_TABLES = {
     "dim_customer": ({"quality": "gold", "model_role": "dimension"}, "Customer dimension"),
     "dim_product": ({"quality": "gold", "model_role": "dimension"}, "Product dimension"),
@@ -37,7 +41,7 @@ GOLD_TABLES = {
 }
 
 
-def _update_lock(root: str) -> threading.Lock:
+def update_lock(root: str) -> threading.Lock:
     with _LOCKS_GUARD:
         return _LOCKS[root.rstrip("/")]
 
@@ -80,7 +84,7 @@ def silver_table(storage: Storage, entity: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | None = None) -> None:
-    """Rebuild the four gold tables from all silver rows and publish each on success.
+    """Rebuild the gold tables whose silver rows have changed, and publish each on success.
 
     The dimensions are read back from their published snapshots for the
     fact, so the fact always agrees with the dimensions readers see. Rule
@@ -99,13 +103,19 @@ def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | N
             lines, orders, storage.read_published("dim_customer"),
             storage.read_published("dim_product"), storage.read_published("dim_date"), o)),
     ]
+    positions = {name: storage.position("silver", name) for name in ENTITIES}
+    erasure = storage.last_erasure()
     failures = []
     started = dt.datetime.now(dt.timezone.utc)
     for name, ruleset, build in builds:
         obs = Observation(f"{name}_{storage.generation}")
         props, comment = GOLD_TABLES[name]
+        state = json.dumps([db, erasure if name == "dim_customer" else "", *(positions[e] for e in GOLD_INPUTS[name])])
+        if storage.published_from(name) == state:
+            continue
         try:
-            storage.publish(build(obs), name, props, comment, db)
+            # After a failed dimension the fact holds its old state, so the next update builds it again.
+            storage.publish(build(obs), name, props, comment, db, built_from="" if failures else state)
         except Exception as exc:  # keep the previous snapshot; report after the others
             failures.append((name, exc))
             continue
@@ -125,7 +135,7 @@ def incremental_update(spark: SparkSession, landing_root: str, storage_root: str
                        full_refresh: bool = False, max_files_per_trigger: int | None = None,
                        database_prefix: str | None = None, file_list: DataFrame | None = None) -> DataFrame:
     """Run one update and return the published sales fact."""
-    with _update_lock(storage_root):
+    with update_lock(storage_root):
         storage = Storage.current(spark, storage_root, new=full_refresh)
         run_bronze(spark, storage, landing_root, max_files_per_trigger, database_prefix, file_list)
         run_silver(spark, storage, database_prefix)
