@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.plans import audits, customers, history, products, reports
+from storeline.plans import audits, customers, history, products, recommendations, reports
 from storeline.plans.entities import ENTITIES
 from storeline.plans.model import CorrectedModel, RefreshedModel, SalesModel
-from storeline.session import new_run_dir
+from storeline.session import checkpointed, new_run_dir
 from storeline.sources.landed import read_landing_files
 from storeline.sources.tables import Storage
 from storeline.streaming.dashboard import dashboard_totals, publish_dashboard
@@ -365,6 +365,10 @@ def product_affinity_by_segment(spark: SparkSession, data_dir: str, min_orders:
     return products.product_affinity_by_segment(m.fact_sales, m.dim_customer, min_orders)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return recommendations.product_recommendations(checkpointed(_model(spark, data_dir).fact_sales), n)
+
+
 # schemas ------------------------------------------------------------------------
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     from storeline.sources.schema import infer_types as _infer
