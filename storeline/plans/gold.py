@@ -73,7 +73,7 @@ def dim_date_rows(silver_orders: DataFrame, observation: Observation | None = No
 
 def fact_sales_joined(silver_order_lines: DataFrame, silver_orders: DataFrame,
                       dim_customer: DataFrame, dim_product: DataFrame,
-                      dim_date: DataFrame) -> DataFrame:
+                      dim_date: DataFrame | None = None) -> DataFrame:
     """Lines joined to their order and checked against the three dimensions, before the rules.
 
     The dimension joins only test membership, so they are semi joins on the
@@ -81,19 +81,23 @@ def fact_sales_joined(silver_order_lines: DataFrame, silver_orders: DataFrame,
     execution broadcasts when its measured size is small (a skewed key such
     as the guest-checkout customer then costs nothing) and otherwise joins
     with a skew-aware sort-merge join. The date dimension is bounded by the
-    number of calendar days and is always broadcast.
+    number of calendar days and is always broadcast. Without ``dim_date`` the
+    dates count as those of ``silver_orders``, which every dated order is in, so
+    the orders need not be worked out a second time.
     """
     lines = silver_order_lines.select("order_item_id", "order_id", "product_id", "quantity",
                                       "unit_price", "discount")
     orders = silver_orders.select("order_id", "customer_id", "order_date", "channel", "status",
                                   "order_total")
+    if dim_date is None:
+        orders = orders.where("order_date IS NOT NULL")
     joined = lines.join(orders, "order_id", "inner")
     customers = dim_customer.select(F.col("customer_key").alias("customer_id"))
     products = dim_product.select(F.col("product_key").alias("product_id"))
-    dates = dim_date.select(F.col("calendar_date").alias("order_date"))
-    joined = joined.join(customers, "customer_id", "left_semi") \
-        .join(products, "product_id", "left_semi") \
-        .join(F.broadcast(dates), "order_date", "left_semi")
+    joined = joined.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
+    if dim_date is not None:
+        dates = dim_date.select(F.col("calendar_date").alias("order_date"))
+        joined = joined.join(F.broadcast(dates), "order_date", "left_semi")
     return joined.select(
         F.col("order_item_id").alias("sales_key"),
         "order_item_id", "order_id",
@@ -107,7 +111,7 @@ def fact_sales_joined(silver_order_lines: DataFrame, silver_orders: DataFrame,
 
 
 def fact_sales_rows(silver_order_lines: DataFrame, silver_orders: DataFrame,
-                    dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
+                    dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame | None = None,
                     observation: Observation | None = None) -> DataFrame:
     """The sales fact: one row per surviving order line."""
     joined = fact_sales_joined(silver_order_lines, silver_orders, dim_customer, dim_product, dim_date)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ class SalesModel:
         landed = {name: read_landed(spark, data_dir, name) for name in ENTITIES}
         try:
             files = read_landing_files(spark, data_dir)
-        except Exception:  # the folder may hold only the entity tables
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # the folder may hold only the entity tables
+                raise
             files = None
         return cls(landed, files)
 
@@ -88,12 +91,12 @@ class SalesModel:
     def fact_joined(self) -> DataFrame:
         """Fact rows after the joins, before the rules."""
         return gold.fact_sales_joined(self.silver_order_lines, self.silver_orders,
-                                      self.dim_customer, self.dim_product, self.dim_date)
+                                      self.dim_customer, self.dim_product)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales_rows(self.silver_order_lines, self.silver_orders,
-                                    self.dim_customer, self.dim_product, self.dim_date)
+                                    self.dim_customer, self.dim_product)
 
     # sales of all customers -------------------------------------------------
     @cached_property
@@ -105,7 +108,7 @@ class SalesModel:
     def sales_of_all_customers(self) -> DataFrame:
         """The sales fact with the lines of customers that the dimension leaves out."""
         return gold.fact_sales_rows(self.silver_order_lines, self.silver_orders,
-                                    self.all_customers, self.dim_product, self.dim_date)
+                                    self.all_customers, self.dim_product)
 
 
 class RefreshedModel(SalesModel):
