@@ -71,9 +71,10 @@ def run_bronze(spark: SparkSession, storage: Storage, landing_root: str,
               for name in entities])
 
 
-def run_silver(spark: SparkSession, storage: Storage, database_prefix: str | None = None) -> None:
+def run_silver(spark: SparkSession, storage: Storage, database_prefix: str | None = None,
+               entities: Iterable[str] = tuple(ENTITIES)) -> None:
     db = f"{database_prefix}silver" if database_prefix is not None else None
-    _run_all([start_silver(spark, storage, e, db) for e in ENTITIES.values()])
+    _run_all([start_silver(spark, storage, ENTITIES[name], db) for name in entities])
 
 
 def silver_table(storage: Storage, entity: str) -> DataFrame:
