@@ -5,7 +5,9 @@ Layout under a storage root (any Hadoop-compatible path):
 
 * ``<layer>/<name>/batch=<n>/``  - rows appended by streaming update ``n``.
   A replayed update overwrites its own folder, so appends are idempotent.
-* ``gold/<name>/snapshot=<id>/`` - one complete snapshot per refresh.
+* ``gold/<name>/snapshot=<id>/`` - one complete snapshot per refresh. A table that
+  only gains rows is kept in parts, ``batch=<n>/`` within its snapshot, and a
+  refresh adds one.
 * ``gold/_published/``          - the publication log: one row per successful
   refresh. Readers take the latest snapshot in the log, so they see either
   the old or the new table, never a partial one, and a failed refresh
@@ -108,13 +110,19 @@ class Storage:
 
     def read_since(self, layer: str, name: str, position: tuple[int, int]) -> DataFrame | None:
         """Rows of the batches after a ``position``."""
+        df = self.read_marked(layer, name, position)
+        return None if df is None else df.where("is_new").drop("is_new")
+
+    def read_marked(self, layer: str, name: str, position: tuple[int, int]) -> DataFrame | None:
+        """All rows; ``is_new`` marks those of the batches after a ``position``."""
         path = self.table(layer, name)
         df = read_if_written(self.spark, f"{path}/batch=*", path)
         if df is None:
             return None
         streamed, outside = position
-        return df.where(((F.col("batch") > streamed) & (F.col("batch") < OUTSIDE_STREAM)) |
-                        (F.col("batch") >= max(outside + 1, OUTSIDE_STREAM))).drop("batch")
+        is_new = ((F.col("batch") > streamed) & (F.col("batch") < OUTSIDE_STREAM)) | \
+            (F.col("batch") >= max(outside + 1, OUTSIDE_STREAM))
+        return df.withColumn("is_new", is_new).drop("batch")
 
     # appended tables rewritten whole ---------------------------------------------
     def _rewritten_folders(self) -> dict[tuple[str, str], str]:
@@ -172,6 +180,11 @@ class Storage:
         """Add one refresh's rows beside those of earlier refreshes."""
         df.write.parquet(f"{self.table(layer, name)}/refresh={started:%Y%m%dT%H%M%S%f}")
 
+    def write_refresh_part(self, df: DataFrame, layer: str, name: str, snapshot: str, part: int) -> None:
+        """Write what belongs to one part of a snapshot; all its parts count as one refresh."""
+        stamp = snapshot.rsplit("snapshot=", 1)[1]
+        df.write.mode("overwrite").parquet(f"{self.table(layer, name)}/refresh={stamp}/part={part}")
+
     def read_latest_refresh(self, layer: str, name: str) -> DataFrame | None:
         """The rows of the latest refresh, or None before the first."""
         path = self.table(layer, name)
@@ -179,7 +192,7 @@ class Storage:
         if df is None:
             return None
         latest = df.agg(F.max("refresh")).first()[0]
-        return df.where(F.col("refresh") == latest).drop("refresh")
+        return df.where(F.col("refresh") == latest).drop("refresh", "part")
 
     # snapshots ---------------------------------------------------------------------
     def publish(self, df: DataFrame, name: str, properties: dict[str, str], comment: str,
@@ -191,18 +204,39 @@ class Storage:
         If computing ``df`` raises (for example a fail rule), nothing is
         published and the previous snapshot stays current.
         """
-        snap = f"snapshot={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-        path = f"{self.table('gold', name)}/{snap}"
+        path = self._new_snapshot(name)
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame(
-            [(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows,
-              {**properties, "built_from": built_from}, comment)], PUBLISH_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.base}/gold/_published")
+        self._log_publication(name, path, self.spark.read.parquet(path).count(), {**properties, "built_from": built_from}, comment)
         if database:
             register_table(self.spark, database, name, path, properties, comment)
         return path
 
+    def publish_part(self, df: DataFrame, name: str, properties: dict[str, str], comment: str,
+                     beside: Callable[[str, int], dict[str, str]], database: str | None = None, anew: bool = False) -> None:
+        """Add rows to the published snapshot, or start one ``anew``; readers see all of them or none.
+
+        ``beside(snapshot, part)`` runs once the rows are written and before they
+        are published. It may write what belongs to them, and returns notes for
+        ``publication_notes``. A run that is cut short is replaced by the next.
+        """
+        last = None if anew else self._last_publication(name)
+        path, part, rows = (last["snapshot"], int(last["properties"]["parts"]), last["rows"]) if last else (self._new_snapshot(name), 0, 0)
+        folder = f"{path}/batch={part:010d}"
+        df.write.mode("overwrite").parquet(folder)
+        rows += self.spark.read.parquet(folder).count()
+        notes = beside(path, part)
+        self._log_publication(name, path, rows, {**properties, **notes, "parts": str(part + 1)}, comment)
+        if database:
+            register_table(self.spark, database, name, path, properties, comment, part)
+
+    def _new_snapshot(self, name: str) -> str:
+        return f"{self.table('gold', name)}/snapshot={time_stamp()}"
+
+    def _log_publication(self, name: str, path: str, rows: int, properties: dict[str, str], comment: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(name, path, now, rows, properties, comment)], PUBLISH_LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.base}/gold/_published")
+
     def _last_publication(self, name: str) -> Row | None:
         log = read_if_written(self.spark, f"{self.base}/gold/_published")
         if log is None:
@@ -216,14 +250,19 @@ class Storage:
 
     def published_from(self, name: str) -> str | None:
         """The state of the inputs that the current snapshot was built from."""
+        return self.publication_notes(name).get("built_from")
+
+    def publication_notes(self, name: str) -> dict[str, str]:
+        """Properties and notes of the current snapshot; none before the first."""
         row = self._last_publication(name)
-        return row["properties"].get("built_from") if row else None
+        return row["properties"] if row else {}
 
     def read_published(self, name: str) -> DataFrame:
-        path = self.published_path(name)
-        if path is None:
+        row = self._last_publication(name)
+        if row is None:
             raise LookupError(f"table {name} has not been published")
-        return self.spark.read.parquet(path)
+        path, parts = row["snapshot"], row["properties"].get("parts")
+        return self.spark.read.parquet(*([path] if parts is None else [f"{path}/batch={n:010d}" for n in range(int(parts))]))
 
 
 def read_if_written(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:

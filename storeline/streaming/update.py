@@ -1,8 +1,9 @@
 """One update of the warehouse: bronze, then silver, then gold.
 
 ``incremental_update`` ingests the file versions not yet seen into the four
-bronze tables, advances the four silver tables, and rebuilds the gold tables
-whose silver rows changed, publishing each only when its refresh succeeds. An
+bronze tables, advances the four silver tables, rebuilds the dimensions whose silver
+rows changed and adds to the sales fact the lines that new silver rows complete.
+Each gold table is published only when its refresh succeeds. An
 update without new files changes no table. Updates for one storage root run one at a time; a request made
 while another runs waits for it. ``full_refresh`` starts a new generation:
 new checkpoints and tables, rebuilt from the files as they now stand.
@@ -19,7 +20,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators.expectations import RuleViolation, observed_metrics, rejected_rows
+from storeline.operators.expectations import RuleViolation, enforce, observed_metrics, rejected_rows
+from storeline.operators.joins import broadcast_if_small
 from storeline.plans import gold
 from storeline.plans.entities import ENTITIES
 from storeline.plans.rules import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
@@ -39,6 +41,7 @@ GOLD_TABLES = {
     "fact_sales": ({"quality": "gold", "model_role": "fact", "grain": "order_item_id"},
                    "Sales fact, one row per order line"),
 }
+MAX_FACT_PARTS = 200  # then the sales fact is written anew, in one part
 
 
 def update_lock(root: str) -> threading.Lock:
@@ -84,49 +87,93 @@ def silver_table(storage: Storage, entity: str) -> DataFrame:
     return df
 
 
+def completed_lines(storage: Storage, since: dict[str, tuple[int, int]]) -> DataFrame:
+    """Silver lines that may have entered the sales fact after the positions ``since``.
+
+    A line enters once it, its order, the order's customer and its product are
+    all there, so these are the lines for which one of the four is new.
+    """
+    new_keys = lambda entity: broadcast_if_small(storage.read_since("silver", entity, since[entity])
+                                                 .select(ENTITIES[entity].key).distinct().withColumn(f"new_{entity}", F.lit(True)))
+    orders = storage.read_marked("silver", "orders", since["orders"]).join(new_keys("customers"), "customer_id", "left") \
+        .where("is_new OR new_customers").select("order_id", F.lit(True).alias("new_orders"))
+    return storage.read_marked("silver", "order_lines", since["order_lines"]) \
+        .join(broadcast_if_small(orders), "order_id", "left").join(new_keys("products"), "product_id", "left") \
+        .where("is_new OR new_orders OR new_products").drop("is_new", "new_orders", "new_products")
+
+
+def refresh_fact(storage: Storage, database: str | None, built_from: str) -> dict[str, int]:
+    """Add the lines completed since the last refresh to the published fact; returns the rule counts of all its lines.
+
+    Silver keeps the first copy of every key for good, so a row of the fact
+    never changes. The fact is built anew the first time, after a refresh in
+    which a dimension failed (``built_from`` is then empty), and when it has so
+    many parts that readers would open too many small files.
+    """
+    name = "fact_sales"
+    notes = storage.publication_notes(name)
+    known = json.loads(notes.get("built_from") or "[null]")
+    anew = not built_from or len(known) == 1 or known[0] != database or int(notes.get("parts", MAX_FACT_PARTS)) >= MAX_FACT_PARTS
+    if anew:
+        lines, counts = silver_table(storage, "order_lines"), {}
+    else:
+        since = dict(zip(GOLD_INPUTS[name], map(tuple, known[2:])))
+        lines, counts = completed_lines(storage, since).persist(), json.loads(notes["rule_counts"])
+    try:
+        joined = gold.fact_sales_joined(lines if anew else broadcast_if_small(lines), silver_table(storage, "orders"),
+                                        *(storage.read_published(d) for d in ("dim_customer", "dim_product", "dim_date")))
+        observed = Observation(f"{name}_{storage.generation}")
+
+        def beside(snapshot: str, part: int) -> dict[str, str]:
+            # Filtered first, so that only the rejected lines are joined.
+            rejected = rejected_rows(joined.where(~FACT_SALES.drop_ok()), FACT_SALES, "sales_key")
+            storage.write_refresh_part(rejected, "quarantine", name, snapshot, part)
+            for rule, count in observed.get.items():
+                counts[rule] = counts.get(rule, 0) + count
+            return {"built_from": built_from, "rule_counts": json.dumps(counts)}
+
+        storage.publish_part(enforce(joined, FACT_SALES, observed), name, *GOLD_TABLES[name], beside, database, anew)
+    finally:
+        lines.unpersist()
+    return counts
+
+
 def refresh_gold(spark: SparkSession, storage: Storage, database_prefix: str | None = None) -> None:
-    """Rebuild the gold tables whose silver rows have changed, and publish each on success.
+    """Refresh the gold tables whose silver rows have changed, and publish each on success.
 
     The dimensions are read back from their published snapshots for the
     fact, so the fact always agrees with the dimensions readers see. Rule
-    counts and the fact's rejected rows are kept for every refresh.
+    counts are kept for every refresh.
     """
     db = f"{database_prefix}gold" if database_prefix is not None else None
-    customers = silver_table(storage, "customers")
-    products = silver_table(storage, "products")
-    orders = silver_table(storage, "orders")
-    lines = silver_table(storage, "order_lines")
-    builds = [
-        ("dim_customer", DIM_CUSTOMER, lambda o: gold.dim_customer_rows(customers, o)),
-        ("dim_product", DIM_PRODUCT, lambda o: gold.dim_product_rows(products, o)),
-        ("dim_date", DIM_DATE, lambda o: gold.dim_date_rows(orders, o)),
-        ("fact_sales", FACT_SALES, lambda o: gold.fact_sales_rows(
-            lines, orders, storage.read_published("dim_customer"),
-            storage.read_published("dim_product"), storage.read_published("dim_date"), o)),
-    ]
+    dimensions = {
+        "dim_customer": (DIM_CUSTOMER, gold.dim_customer_rows),
+        "dim_product": (DIM_PRODUCT, gold.dim_product_rows),
+        "dim_date": (DIM_DATE, gold.dim_date_rows),
+    }
+    silver = {name: silver_table(storage, name) for name in ENTITIES}
     positions = {name: storage.position("silver", name) for name in ENTITIES}
     erasure = storage.last_erasure()
     failures = []
     started = dt.datetime.now(dt.timezone.utc)
-    for name, ruleset, build in builds:
-        obs = Observation(f"{name}_{storage.generation}")
-        props, comment = GOLD_TABLES[name]
+    for name in GOLD_TABLES:
         state = json.dumps([db, erasure if name == "dim_customer" else "", *(positions[e] for e in GOLD_INPUTS[name])])
         if storage.published_from(name) == state:
             continue
+        ruleset, rows = dimensions.get(name, (FACT_SALES, None))
         try:
-            # After a failed dimension the fact holds its old state, so the next update builds it again.
-            storage.publish(build(obs), name, props, comment, db, built_from="" if failures else state)
+            if rows:
+                observed = Observation(f"{name}_{storage.generation}")
+                storage.publish(rows(silver[GOLD_INPUTS[name][0]], observed), name, *GOLD_TABLES[name], db, built_from=state)
+                counts = observed.get
+            else:
+                # After a failed dimension the fact holds its old state, so the next update builds it again.
+                counts = refresh_fact(storage, db, "" if failures else state)
         except Exception as exc:  # keep the previous snapshot; report after the others
             failures.append((name, exc))
             continue
-        metrics = spark.createDataFrame(observed_metrics(ruleset, obs.get), METRICS_SCHEMA)
+        metrics = spark.createDataFrame(observed_metrics(ruleset, counts), METRICS_SCHEMA)
         storage.write_refresh(metrics.coalesce(1), "quality", f"gold_metrics_{name}", started)
-        if name == "fact_sales":
-            joined = gold.fact_sales_joined(lines, orders, *(storage.read_published(d) for d in list(GOLD_TABLES)[:3]))
-            # Filtered first, so that only the rejected lines are joined.
-            rejected = rejected_rows(joined.where(~FACT_SALES.drop_ok()), FACT_SALES, "sales_key")
-            storage.write_refresh(rejected, "quarantine", name, started)
     if failures:
         name, exc = failures[0]
         raise RuleViolation(f"gold refresh of {name} failed: {exc}") from exc
