@@ -11,11 +11,10 @@ steps work with:
    its first pivots, as many as it takes to meet every set that it may be linked
    with, which replicates the sets on the boundary between regions. A set that
    agrees with others on too few facets to be linked with any joins none.
-3. Inside a region sets are described by their difference from the pivot. Sets
-   close to it are linked to it. By the triangle inequality, two other linked
-   sets must share an element of these (small) differences. A large region is
-   therefore split by such elements, each part again gets a pivot, and so on
-   until the parts fit in a task, where the join ends.
+3. A region that fits in a task is joined there. In a larger one sets are described
+   by their difference from what most of them have in common, which is short. Those
+   linked to the member nearest to that centre are connected through it. Only the
+   others are compared with all sets of the region, group by group.
 
 No text is compared with all others and no link is missed. In a space where
 unrelated texts all have distance 1, distances to a few global pivots would
@@ -253,31 +252,6 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def split_regions(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Give each large region a pivot: links to it, and the parts in which all other links lie."""
-    pivots = (large.groupBy("region").agg(F.min(F.struct(F.xxhash64("member"), "member", "size", "difference")).alias("p"))
-              .select("region", F.col("p.member").alias("pivot"), F.col("p.size").alias("pivot_size"),
-                      F.col("p.difference").alias("pivot_difference")))
-    apart = F.concat(F.array_except("difference", "pivot_difference"), F.array_except("pivot_difference", "difference"))
-    close = (F.size("difference") * (100 + percent)
-             <= (100 - percent) * (F.col("size") + F.col("pivot_size")))
-    moved = written(large.join(pivots, "region").withColumn("difference", apart).withColumn("linked", close)
-                    .drop("pivot_difference"), "moved-members")
-    links = moved.where("linked and member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b"))
-    # A linked set is at most 100 / percent as large, which bounds the difference. Sets that
-    # share an element share one of the first elements up to that bound.
-    most = F.floor(F.col("size") * (100 - percent) * (1 + 100 / percent) / (100 + percent) + 1e-6).cast("int")
-    first = moved.select("region", "member", "linked",
-                         F.explode(F.slice(F.array_sort("difference"), F.lit(1), most + 1)).alias("element"))
-    # Sets that are linked to the pivot are connected already; a part needs another one to matter.
-    shared = (first.groupBy("region", "element")
-              .agg(F.min("member").alias("leader"), F.max("member").alias("last"), F.every("linked").alias("joined"))
-              .where("leader <> last and not joined").select("region", "element", "leader"))
-    parts = first.join(shared, ["region", "element"]).select("region", "member", "leader").distinct()
-    return links, (parts.join(moved, ["region", "member"])
-                   .select(F.xxhash64("region", "leader").alias("region"), "member", "size", "difference"))
-
-
 def _probably_listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts whose ``doc_id`` is among ``ids``, and a few others, found without moving any text.
 
@@ -297,22 +271,48 @@ def _probably_listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text", F.expr(slot).alias("slot")).mapInArrow(listed, texts.select("doc_id", "text").schema)
 
 
-def links_in_large_regions(level: DataFrame, percent: int) -> DataFrame | None:
-    """Links ``a, b`` between the members of regions too large for a task."""
-    links = None
-    while not level.isEmpty():
-        to_pivots, level = split_regions(level, percent)
-        links = to_pivots if links is None else links.unionByName(to_pivots)
-        level = written(level, "regions")
-        weights = level.groupBy("region").agg(
-            F.sum(F.size("difference").cast("long") + 1).alias("elements"), F.count("*").alias("members"))
-        weights = written(weights.where("members > 1").withColumn("large", F.col("elements") > REGION_ELEMENTS),
-                          "region-weights")
-        small = level.join(weights.where("not large").select("region"), "region")
-        links = links.unionByName(small.repartition("region").sortWithinPartitions("region")
-                                  .mapInArrow(_region_joiner(percent), "a long, b long"))
-        level = level.join(weights.where("large").select("region"), "region")
-    return links
+def _described_from_centre(sets: DataFrame) -> DataFrame:
+    """Describe each set by its difference from the elements that most sets of its region have."""
+    members = sets.groupBy("region").agg(F.count("*").alias("members"))
+    common = (sets.select("region", F.explode("difference").alias("element")).groupBy("region", "element").agg(F.count("*").alias("n"))
+              .join(members, "region").where("2 * n > members").groupBy("region").agg(F.collect_list("element").alias("common")))
+    centre = F.coalesce("common", F.array().cast("array<long>"))
+    return (sets.join(common, "region", "left")
+            .select("region", "member", "size", F.concat(F.array_except("difference", centre), F.array_except(centre, "difference"))
+                    .alias("difference")))
+
+
+def links_in_large_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all linked members of regions too large for a task.
+
+    Sets meet in a region because they are much alike, so their differences from
+    its centre are short. The member nearest to the centre is the pivot. Sets linked
+    to it are connected already; only the others (``far``) are compared with every
+    set. Both sides are dealt into groups, and each pair of groups fits in a task.
+    """
+    described = written(_described_from_centre(sets), "described-members")
+    pivots = (described.groupBy("region").agg(F.min(F.struct(F.size("difference"), "member", "size", "difference")).alias("p"))
+              .select("region", F.col("p.member").alias("pivot"), F.col("p.size").alias("pivot_size"),
+                      F.col("p.difference").alias("pivot_difference")))
+    apart = F.size("difference") + F.size("pivot_difference") - 2 * F.size(F.array_intersect("difference", "pivot_difference"))
+    far = apart * (100 + percent) > (100 - percent) * (F.col("size") + F.col("pivot_size"))
+    compared = written(described.join(pivots, "region").withColumn("far", far).drop("pivot_size", "pivot_difference"), "compared-members")
+    to_pivots = compared.where("not far and member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b"))
+
+    elements = F.size("difference").cast("long") + 1
+    in_groups = lambda n: F.when(F.col("elements") <= REGION_ELEMENTS, 1).otherwise(F.ceil(2 * n / REGION_ELEMENTS)).cast("int")
+    groups = (compared.groupBy("region").agg(F.sum(elements).alias("elements"), F.sum(F.when(F.col("far"), elements)).alias("far_elements"))
+              .where("far_elements > 0")
+              .select("region", in_groups(F.col("far_elements")).alias("far_groups"), in_groups(F.col("elements")).alias("groups")))
+    group = F.pmod(F.xxhash64("member"), "groups").cast("int")
+    far_group = F.pmod(F.xxhash64("member"), "far_groups").cast("int")
+    met = F.transform(F.sequence(F.lit(0), F.col("far_groups") - 1), lambda g: F.struct(g.alias("far_group"), group.alias("group")))
+    met_by_far = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda g: F.struct(far_group.alias("far_group"), g.alias("group")))
+    parts = (compared.join(groups, "region")
+             .withColumn("part", F.explode(F.when(F.col("far"), F.array_union(met, met_by_far)).otherwise(met)))
+             .select(F.xxhash64("region", "part").alias("region"), "member", "size", "difference"))
+    return to_pivots.unionByName(parts.repartition("region").sortWithinPartitions("region")
+                                 .mapInArrow(_region_joiner(percent), "a long, b long"))
 
 
 def similar_texts(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:

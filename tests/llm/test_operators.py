@@ -72,6 +72,35 @@ def test_similar_texts_finds_every_link(spark, monkeypatch, percent, width, regi
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_large_region_of_near_copies_does_not_multiply(spark, monkeypatch):
+    choice, common = random.Random(6), range(1000, 1200)
+    sets = [set(common) - set(choice.sample(common, k)) | {choice.randrange(1 << 40) for _ in range(k)}
+            for k in (choice.randrange(3, 18) for _ in range(300))]
+    written, rows = similarity.written, []
+
+    def counted(table, label):
+        table = written(table, label)
+        rows.append(table.count())
+        assert sum(rows) <= 4 * len(sets)
+        return table
+    monkeypatch.setattr(similarity, "written", counted)
+    monkeypatch.setattr(similarity, "REGION_ELEMENTS", 2_000)
+    region = spark.createDataFrame([(1, i, len(s), list(s)) for i, s in enumerate(sets)],
+                                   "region long, member long, size long, difference array<long>")
+    links = similarity.links_in_large_regions(region, 90).collect()
+
+    def groups(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        return root
+    linked = lambda a, b: 100 * len(a & b) >= 90 * len(a | b)
+    assert all(linked(sets[a], sets[b]) for a, b in links)
+    expected = groups((i, j) for i in range(len(sets)) for j in range(i) if linked(sets[i], sets[j]))
+    assert 1 < len(set(expected)) < len(sets) and groups(links) == expected
+
+
 def test_shared_facets_across_batches():
     choice = random.Random(4)
     rows = sorted((choice.randrange(40), choice.randrange(6)) for _ in range(120)) + [(99, 1)]
