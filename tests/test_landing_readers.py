@@ -37,6 +37,12 @@ def test_json_values_keep_their_digits(spark):
     assert sorted(tuple(x) for x in two.extra) == [("fee", "0.10"), ("gift", "true")]
 
 
+@pytest.mark.parametrize("value", ["7", "-7", "123456789012345678901234567890", "-0", "1.50", "-1.0", "2E3", "0.10", "true"])
+def test_each_json_value_alone_in_a_file_is_kept_as_written(spark, value):
+    (row,) = _landed(spark, "orders", f'[{{"order_id": 1, "order_total": {value}, "fee":{value}, "status": "a, 5"}}]')
+    assert (row.order_total, row.status, [tuple(x) for x in row.extra]) == (value, "a, 5", [("fee", value)])
+
+
 @pytest.mark.parametrize(("name", "text", "fault"), [
     ("orders", '[{"order_id": 1}, {"order', "not a JSON array"), ("orders", '{"order_id": 1}', "not a JSON array"),
     ("orders", "[{}, 1]", "array"), ("customers", "a,b\n1,2\n", "customer_id")])
