@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.plans import audits, customers, history, products, recommendations, reports
+from storeline.plans import audits, bronze, customers, history, products, recommendations, reports
 from storeline.plans.entities import ENTITIES
 from storeline.plans.model import CorrectedModel, RefreshedModel, SalesModel
 from storeline.session import checkpointed, new_run_dir
@@ -319,7 +319,8 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rejected_corrections(_bronze_all(_model(spark, data_dir)))
+    m = _model(spark, data_dir)
+    return audits.rejected_corrections({name: bronze.first_versions(m.landed[name]) for name in ENTITIES})
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:

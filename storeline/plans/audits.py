@@ -192,7 +192,9 @@ def quarantine_rejected_rows(model) -> DataFrame:
 
 def rejected_corrections(bronze: dict[str, DataFrame]) -> DataFrame:
     """Later bronze copies of a key whose values differ from the kept first
-    copy, with the differing columns and whether the kept copy was dropped."""
+    copy, with the differing columns and whether the kept copy was dropped.
+
+    Rows may still hold repeats: they are removed from the few copies that are found."""
     parts = []
     for name, df in bronze.items():
         e = ENTITIES[name]
@@ -200,13 +202,13 @@ def rejected_corrections(bronze: dict[str, DataFrame]) -> DataFrame:
         value_cols = [c for c in cols if c != e.key]
         rows = df.where(F.col(e.key).isNotNull())
         kept = first_arrival(rows.select(*cols, *ARRIVAL_ORDER), [e.key])
-        typed = silver.typed_rows(kept.withColumn("ingested_at", F.lit(None).cast("timestamp")), name)
-        drop_ok = SILVER_RULES[name].drop_ok()
-        kept_info = typed.select(F.col(e.key), (~drop_ok).alias("kept_dropped")).join(
-            kept.select(e.key, F.col("source_file").alias("kept_file"),
-                        F.col("source_row").alias("_kept_row"),
-                        F.col("source_modified_at").alias("_kept_at"),
-                        *[F.col(c).alias(f"_k_{c}") for c in value_cols]), e.key)
+        # The rules judge the typed values; the landed ones go along, so that the kept copies are chosen only once.
+        landed = [F.col(c).alias(f"_k_{c}") for c in value_cols]
+        typed = silver.typed_rows(kept.withColumn("ingested_at", F.lit(None).cast("timestamp")), name, *landed)
+        kept_info = typed.select(
+            e.key, (~SILVER_RULES[name].drop_ok()).alias("kept_dropped"), F.col("source_file").alias("kept_file"),
+            F.col("source_row").alias("_kept_row"), F.col("source_modified_at").alias("_kept_at"),
+            *[f"_k_{c}" for c in value_cols])
         later = rows.select(*cols, *ARRIVAL_ORDER).join(kept_info, e.key)
         not_kept = ~((F.col("source_file") == F.col("kept_file")) &
                      (F.col("source_row") == F.col("_kept_row")) &
@@ -216,7 +218,7 @@ def rejected_corrections(bronze: dict[str, DataFrame]) -> DataFrame:
         parts.append(later.where(not_kept).select(
             F.lit(name).alias("entity"), F.col(e.key).alias("key_id"), "source_file",
             "source_row", "source_modified_at", "kept_file", changed.alias("changed_columns"),
-            "kept_dropped").where(F.size("changed_columns") > 0))
+            "kept_dropped").where(F.size("changed_columns") > 0).distinct())
     return _union(parts)
 
 

@@ -25,6 +25,13 @@ def test_every_line_is_sold_or_explained(model):
         1007: ("line_rejected", Decimal("0.00")), 1009: ("fact_rejected", Decimal("0.00"))}
 
 
+def test_rejected_corrections_count_repeated_rows_once(model):
+    twice = {name: rows.unionByName(rows) for name, rows in model.landed.items()}
+    found = sorted((r.entity, r.key_id, r.kept_file, r.kept_dropped, r.changed_columns) for r in audits.rejected_corrections(twice).collect())
+    assert [row[:2] for row in found] == [("customers", 1), ("customers", 3)]
+    assert found[1][2:] == ("landing/customers/c1.csv", True, ["first_name", "last_name", "email", "segment"])
+
+
 def test_customer_versions_follow_each_other(model):
     rows = history.customer_versions(model.bronze("customers")).orderBy("customer_key", "valid_from").collect()
     assert [(r.customer_key, r.valid_from, r.valid_to, r.is_current, r.last_name) for r in rows] == [
