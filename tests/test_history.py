@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeline.plans import audits, customers, history, products
-from storeline.plans.model import CorrectedModel, SalesModel
+from storeline.plans.entities import ENTITIES
+from storeline.plans.model import CorrectedModel, RefreshedModel, SalesModel
 from tests.landed_rows import T1, T2, landed
 
 
@@ -51,6 +53,33 @@ def test_differences_between_two_facts(spark, model):
     assert found == {1000: ("added", []), 1001: ("removed", []), 1002: ("changed", ["status"])}
 
 
+def _uploaded_again(spark, entity, file):
+    """The made-up tables with a second version of one file, in which a row has another key (77)."""
+    tables, key = landed(spark), ENTITIES[entity].key
+    again = tables[entity].where(F.col("source_file") == file).withColumn("source_modified_at", F.lit(dt.datetime(2024, 3, 1)))
+    first = F.col(key) == again.agg(F.min(key)).first()[0]
+    tables[entity] = tables[entity].unionByName(again.withColumn(key, F.when(first, F.lit(77)).otherwise(F.col(key)).cast("bigint")))
+    return tables
+
+
+@pytest.mark.parametrize("entity, file, expected", [
+    ("orders", "landing/orders/o3.json", {1008}),
+    ("order_lines", "landing/order_lines/l0.json", {1008}),
+    ("customers", "landing/customers/c2.csv", {1000, 1001, 1004, 1005, 1006, 1007, 1008, 1009}),
+    ("products", "landing/products/p1.csv", {1000, 1001, 1002, 1003, 1004, 1005, 1006, 1008, 1009})])
+def test_a_refresh_can_change_only_lines_behind_files_uploaded_again(spark, entity, file, expected):
+    tables = _uploaded_again(spark, entity, file)
+    assert {r.order_item_id for r in history.lines_open_to_refresh(tables).collect()} - {77} == expected
+
+
+def test_refresh_impact_is_the_same_without_the_other_lines(spark):
+    tables = _uploaded_again(spark, "orders", "landing/orders/o1.json")
+    narrowed = {**tables, "order_lines": history.lines_open_to_refresh(tables)}
+    impact = lambda rows: sorted(map(str, history.fact_differences(SalesModel(rows).fact_sales, RefreshedModel(rows).fact_sales).collect()))
+    assert narrowed["order_lines"].count() < tables["order_lines"].count()
+    assert impact(narrowed) == impact(tables) != []
+
+
 def test_expected_sales_from_retention(spark):
     day = dt.date
     sales = spark.createDataFrame(
