@@ -9,6 +9,7 @@ import pytest
 from storeline.plans.entities import ENTITIES
 from storeline.sources.landing import landed_rows
 from storeline.sources.tables import Storage
+from storeline.streaming import update
 from storeline.streaming.layers import start_bronze, take_in_repaired
 
 
@@ -73,3 +74,26 @@ def test_a_repaired_file_is_taken_in_once(spark, tmp_path):
     (folder / "cut.json").write_text('[{"order_id": 2}, {"order_id": 3}]')
     assert update() == update() == [1, 2, 3]
     assert [(r.column_name, r.value) for r in storage.read_appended("bronze_extra", "orders").collect()] == [("new", "5.0")]
+
+
+@pytest.mark.parametrize("last", ["", ', {"order_id": 9, "new": [1.50]}', ', {"order_id": "9"}', ', {"order_id": 9, "status": "at: 10"}'])
+def test_rows_are_the_same_whatever_else_their_file_holds(spark, last):
+    rows = r"""[{"order_id": 1, "customer_id": -1, "order_total": "1.50", "status": "a \"b\""}, {"status": null, "order_id": 2}, {}"""
+    found = _landed(spark, "orders", rows + last + "]")
+    assert [(r.order_id, r.customer_id, r.order_total, r.status, r.extra, r.source_row) for r in found[:3]] == [
+        (1, -1, "1.50", 'a "b"', [], 1), (2, None, None, None, [], 2), (None, None, None, None, [], 3)]
+    assert [r.order_id for r in found[3:]] == [9] * bool(last)
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    folder, started = tmp_path / "landing" / "orders", []
+    folder.mkdir(parents=True)
+    for n in range(80):
+        (folder / f"{n}.json").write_text(f'[{{"order_id": {n}}}]')
+    monkeypatch.setattr(update, "start_bronze", lambda *args: started.append(start_bronze(*args)) or started[-1])
+    storage = Storage.current(spark, str(tmp_path / "store"))
+    update.run_bronze(spark, storage, str(tmp_path), entities=["orders"])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 64
+    assert storage.read_appended("bronze", "orders").count() == 80
